@@ -2,9 +2,10 @@
 
 Join layout, chosen for very large fact tables:
 
-* order-grain attributes (customer profile, delivery area, shipment, returns)
-  are attached to ``shop_orders`` first, so the wide line table is shuffled
-  once, by ``order_id``, and meets the order dimension co-partitioned;
+* order-grain attributes (customer profile, delivery area) are attached to
+  ``shop_orders`` first; shipments and returns are keyed by ``order_id`` too,
+  so the wide line table is shuffled once, by ``order_id``, and meets all of
+  them co-partitioned;
 * returns are summed per (order, product) and folded into one small map per
   order, so the line table needs no second shuffle on (order, product);
 * ``zip_areas`` and ``promotions`` are fixed-size lookups and are broadcast;
@@ -43,7 +44,7 @@ def returns_per_line_key(returns: DataFrame) -> DataFrame:
 
 
 def order_dimension(t: Mapping[str, DataFrame], parts: Iterable[str] = ALL_PARTS) -> DataFrame:
-    """One row per order with the order-grain attributes of the requested parts."""
+    """One row per order with its customer profile and delivery area (per ``parts``)."""
     parts = set(parts)
     o = t["shop_orders"].select(
         "order_id", "order_date", "customer_id", "zip", norm_text("order_status").alias("status"),
@@ -54,18 +55,28 @@ def order_dimension(t: Mapping[str, DataFrame], parts: Iterable[str] = ALL_PARTS
     if "geo" in parts:
         z = t["zip_areas"].select("zip", F.col("city").alias("city"), "region", "district")
         o = o.join(F.broadcast(z), "zip", "left")
+    return o
+
+
+def order_keyed_lookups(t: Mapping[str, DataFrame], parts: Iterable[str]) -> list[DataFrame]:
+    """Shipment and returns keyed by ``order_id``, joined on the line's own order id.
+
+    They attach even to lines whose order is missing, and share the line table's
+    ``order_id`` partitioning with the order dimension, so they cost no extra
+    shuffle of the lines.
+    """
+    parts = set(parts)
+    out = []
     if "shipment" in parts:
-        s = t["shipments"].select(
+        out.append(t["shipments"].select(
             "order_id", "ship_date", "delivery_date",
-            F.datediff("delivery_date", "ship_date").alias("days_to_deliver"))
-        o = o.join(s, "order_id", "left")
+            F.datediff("delivery_date", "ship_date").alias("days_to_deliver")))
     if "returns" in parts:
-        r = (returns_per_line_key(t["product_returns"])
-             .groupBy("order_id")
-             .agg(F.map_from_entries(F.collect_list(F.struct(
-                 "product_id", F.struct("refund", "returned_units")))).alias("_returns")))
-        o = o.join(r, "order_id", "left")
-    return o
+        out.append(returns_per_line_key(t["product_returns"])
+                   .groupBy("order_id")
+                   .agg(F.map_from_entries(F.collect_list(F.struct(
+                       "product_id", F.struct("refund", "returned_units")))).alias("_returns")))
+    return out
 
 
 def line_financials(lines: DataFrame) -> DataFrame:
@@ -101,6 +112,8 @@ def master_table(t: Mapping[str, DataFrame], parts: Iterable[str] = ALL_PARTS,
     parts = set(parts)
     items = t["order_items"]
     lines = items.join(order_dimension(t, parts), "order_id", "left")
+    for lookup in order_keyed_lookups(t, parts):
+        lines = lines.join(lookup, "order_id", "left")
     if "product" in parts:
         p = t["products"].select("product_id", "category", "segment", "size", "cogs", "price")
         lines = lines.join(p, "product_id", "left")
