@@ -58,3 +58,13 @@ def line_revenue(quantity: str = "quantity", unit_price: str = "unit_price",
 def sum_or_zero(c: str | Column) -> Column:
     """``sum`` that gives 0 instead of null when every value is null or there are none."""
     return F.coalesce(F.sum(col(c)), F.lit(0.0))
+
+
+def exact_sum(c: str | Column, scale: int = 6) -> Column:
+    """Sum as fixed-point decimal, then back to double.
+
+    Double sums depend on the order rows meet in, i.e. on partitioning, and can
+    flip a rounded value or a quantile bin; a decimal sum is exact and
+    order-independent. Values must fit 12 integer digits.
+    """
+    return F.sum(col(c).cast(f"decimal(18,{scale})")).cast("double")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bazaar.functions.columns import clip, norm_text, pct, round_half_even, safe_div
+from bazaar.functions.columns import clip, exact_sum, norm_text, round_half_even, safe_div
 from bazaar.functions.ranking import flag_first, ranked
 from bazaar.functions.stats import quantile_row
 from bazaar.operators.master import MASTER_SQL_CTE
@@ -257,10 +257,10 @@ def product_portfolio(m: DataFrame) -> DataFrame:
     the number of products grows with the shop.
     """
     g = m.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
-        F.sum("net_revenue").alias("net_revenue"), F.sum("cogs_line").alias("cogs"),
+        exact_sum("net_revenue").alias("net_revenue"), exact_sum("cogs_line").alias("cogs"),
         F.sum("quantity").alias("units"), F.count_distinct("order_id").alias("orders"),
         (F.count_if("is_returned") / F.count(F.lit(1))).alias("return_rate"))
-    total = g.agg(F.sum("net_revenue").alias("_tot"))
+    total = g.agg(exact_sum("net_revenue").alias("_tot"))
     margin = clip(round_half_even(safe_div((F.col("net_revenue") - F.col("cogs")) * 100.0,
                                            F.col("net_revenue")), 2), -200.0, 200.0)
     g = g.crossJoin(F.broadcast(total)).select(

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from bazaar.functions.calendar import (LUNAR_NEW_YEAR, calendar_columns, cyclical_columns,
                                        event_columns, near_any_anchor)
-from bazaar.functions.columns import line_revenue, norm_text, round_half_even, safe_div
+from bazaar.functions.columns import exact_sum, line_revenue, norm_text, round_half_even, safe_div
 
 DATE = "order_date"
 
@@ -53,8 +53,8 @@ def daily_sales(items: DataFrame, orders: DataFrame, products: DataFrame,
     if keys:
         lines = lines.where(F.col(keys[0]).isNotNull()) if len(keys) == 1 else lines.dropna(subset=list(keys))
     return lines.groupBy(*keys, DATE).agg(
-        F.sum("revenue").alias("revenue"),
-        F.sum("cogs").alias("cogs"),
+        exact_sum("revenue").alias("revenue"),
+        exact_sum("cogs").alias("cogs"),
         F.sum("quantity").alias("units"),
         F.count_distinct("order_id").alias("orders"),
         F.count("promo_id").alias("promo_lines"))
