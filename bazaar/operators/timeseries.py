@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from bazaar.functions.calendar import (LUNAR_NEW_YEAR, calendar_columns, cyclical_columns,
                                        event_columns, near_any_anchor)
+from bazaar.session import ship_package
 from bazaar.functions.columns import exact_sum, line_revenue, norm_text, round_half_even, safe_div
 
 DATE = "order_date"
@@ -207,6 +208,7 @@ def ema_features(daily: DataFrame, col: str = "revenue", spans: Sequence[int] =
     The recursion is a sequential scan, so each series is one ``applyInPandas``
     group; a series holds one row per day, so a group stays small.
     """
+    ship_package(daily.sparkSession)
     names = [f"ema_{s}" for s in spans]
     key_fields = [daily.schema[k] for k in keys]
     schema = T.StructType([*key_fields, T.StructField(DATE, T.DateType()),

@@ -59,3 +59,36 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     """A new folder under the shared checkpoint folder for one run's state and outputs."""
     base = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{base}/bazaar-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``bazaar`` importable in Python workers (grouped-map and Arrow UDFs).
+
+    Zips the installed package once per application into the shared work folder
+    and registers it with ``addPyFile``, so executors on other hosts load the
+    same code the driver runs.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    folder = work_dir(spark, "pyfiles")
+    if folder.startswith("file:"):
+        folder = folder[len("file:"):]
+    os.makedirs(folder, exist_ok=True)
+    target = os.path.join(folder, "bazaar.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+        for root, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith((".py", ".sql")):
+                    full = os.path.join(root, f)
+                    z.write(full, os.path.join("bazaar", os.path.relpath(full, pkg)))
+    sc.addPyFile(target)
+    _SHIPPED.add(app)
