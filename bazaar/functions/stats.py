@@ -98,3 +98,24 @@ def quantile_row(df: DataFrame, value: str, probs: dict[str, float]) -> DataFram
 def median_over(df: DataFrame, value: str, name: str = "median") -> DataFrame:
     """One-row frame with the exact median (mean of the two middle values when even)."""
     return quantile_row(df, value, {name: 0.5})
+
+
+def running_totals(df: DataFrame, order_by: Sequence[str | Column], sums: Sequence[str],
+                   partitions: int | None = None) -> DataFrame:
+    """Running sums of ``sums`` (this row included) in ``order_by`` order over the whole frame.
+
+    Range-partitioned like ``global_rank``: each partition is summed in its own
+    window task and shifted by the broadcast totals of the partitions before it.
+    ``order_by`` should be a total order (end with a unique key).
+    """
+    n = partitions or _partitions(df)
+    keys = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    ranged = df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id())
+    within = Window.partitionBy("_pid").orderBy(*keys).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.select("*", *[F.sum(c).over(within).alias(f"_run_{c}") for c in sums])
+    totals = ranged.groupBy("_pid").agg(*[F.sum(c).alias(f"_tot_{c}") for c in sums])
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_pid", *[F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0)).alias(f"_off_{c}")
+                                      for c in sums])
+    out = local.join(F.broadcast(offsets), "_pid")
+    return out.select(*df.columns, *[(F.col(f"_run_{c}") + F.col(f"_off_{c}")).alias(f"cum_{c}") for c in sums])

@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.functions.columns import floor_at, round_half_even
+from bazaar.operators import classify as CL
+from bazaar.operators import features as FE
 from bazaar.operators import forecast as FC
 from bazaar.operators import residual as RS
 from bazaar.operators import timeseries as TS
 from bazaar.operators.decomposition import decompose
+from bazaar.operators.smote import oversample_minority as _oversample
 from bazaar.plans.series import shop_daily_sales
 from bazaar.sources import ShopTables, write_table
 
@@ -128,3 +131,67 @@ def hybrid_backtest(spark: SparkSession, data_dir: str, history_end: str = "2022
         .join(prior, DATE)
     n = FC.forecast_metrics(naive, "actual", "predicted").withColumn("model", F.lit("same_day_364_earlier"))
     return h.unionByName(n)
+
+
+SNAPSHOT = "2021-12-31"
+PRODUCT_FEATURES = ("avg_units", "avg_stock", "avg_fill_rate", "avg_sell_through", "avg_stockout_days",
+                    "months", "latest_stock", "margin_rate", "velocity", "gmroi")
+
+
+def customer_model_table(spark: SparkSession, data_dir: str, snapshot: str = SNAPSHOT) -> DataFrame:
+    """Snapshot features, experience features, encodings and dummies of every snapshot customer."""
+    t = ShopTables(spark, data_dir)
+    snap = FE.customer_snapshot(t["order_items"], t["shop_orders"], snapshot).checkpoint()
+    exp = FE.customer_experience(snap, t["shop_orders"], t["reviews"], t["product_returns"],
+                                 t["customers"], t["zip_areas"], snapshot).checkpoint()
+    joined = snap.join(exp, "customer_id")
+    enc = FE.target_mean_encoding(joined)
+    dummies = FE.one_hot(exp, {"age_group": "age_", "gender": "gender_"})
+    return joined.join(enc, "customer_id").join(dummies, "customer_id")
+
+
+def propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Out-of-fold repeat-purchase probability of every snapshot customer."""
+    scored, _ = CL.propensity_model(customer_model_table(spark, data_dir))
+    return scored
+
+
+def propensity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and sample std of fold F1 of the propensity model."""
+    _, folds = CL.propensity_model(customer_model_table(spark, data_dir))
+    return CL.f1_summary(folds)
+
+
+def gain_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The propensity model's fifteen features with the largest split gain."""
+    return CL.gain_importance(customer_model_table(spark, data_dir))
+
+
+def _product_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = ShopTables(spark, data_dir)
+    return FE.product_stockout_features(t["inventory"], t["products"]).checkpoint()
+
+
+def oversample_minority(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product feature rows plus synthetic minority rows balancing the stockout label."""
+    pf = _product_features(spark, data_dir)
+    return _oversample(pf.select("product_id", *PRODUCT_FEATURES, "label"), PRODUCT_FEATURES)
+
+
+def stockout_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stockout probability of every product from a class-weighted forest, hold-out marked."""
+    return CL.stockout_risk_model(_product_features(spark, data_dir))
+
+
+def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision-recall curve of the stockout model on its hold-out products."""
+    scored = CL.stockout_risk_model(_product_features(spark, data_dir))
+    return CL.precision_recall_curve(scored.where("in_holdout"))
+
+
+def restock_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products whose stockout risk reaches the best-F1 threshold, riskiest first."""
+    pf = _product_features(spark, data_dir)
+    scored = CL.stockout_risk_model(pf).checkpoint()
+    curve = CL.precision_recall_curve(scored.where("in_holdout"))
+    return CL.restock_list(scored, curve, pf)
