@@ -1,0 +1,183 @@
+"""Random search of residual-model settings over time-ordered folds, one Spark task per (trial, fold).
+
+Each trial is a seeded draw from the search space; each (trial, fold) pair is
+an independent fit, so the search is a Spark job of trials x folds tasks. A
+fit uses a compact histogram gradient-boosting learner on the day-grain
+training matrix, which is broadcast: it holds one row per day of the series,
+a size bounded by the calendar. Every fit sees only rows before its fold's
+test block.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from bazaar.session import ship_package
+
+# Search space: (low, high) per setting; the learning rate is drawn on a log scale.
+SPACE = {
+    "trees": (500, 3000), "max_depth": (3, 12), "learning_rate": (0.0005, 0.01),
+    "row_sampling": (0.5, 1.0), "column_sampling": (0.5, 1.0),
+    "min_leaf_weight": (1.0, 10.0), "min_split_gain": (0.0, 5.0),
+}
+MAX_TRAIN_ROWS = 200_000
+
+
+def draw_trials(n: int = 60, seed: int = 42) -> pd.DataFrame:
+    rng = np.random.default_rng(seed)
+    lo_lr, hi_lr = np.log(SPACE["learning_rate"][0]), np.log(SPACE["learning_rate"][1])
+    return pd.DataFrame({
+        "trial": np.arange(n, dtype=np.int32),
+        "trees": rng.integers(SPACE["trees"][0], SPACE["trees"][1] + 1, n).astype(np.int32),
+        "max_depth": rng.integers(SPACE["max_depth"][0], SPACE["max_depth"][1] + 1, n).astype(np.int32),
+        "learning_rate": np.exp(rng.uniform(lo_lr, hi_lr, n)),
+        "row_sampling": rng.uniform(*SPACE["row_sampling"], n),
+        "column_sampling": rng.uniform(*SPACE["column_sampling"], n),
+        "min_leaf_weight": rng.uniform(*SPACE["min_leaf_weight"], n),
+        "min_split_gain": rng.uniform(*SPACE["min_split_gain"], n),
+    })
+
+
+def bin_edges(X: np.ndarray, bins: int = 32) -> list[np.ndarray]:
+    return [np.unique(np.quantile(X[:, j], np.linspace(0, 1, bins + 1)[1:-1])) for j in range(X.shape[1])]
+
+
+def apply_bins(X: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
+    return np.column_stack([np.searchsorted(e, X[:, j], side="right") for j, e in enumerate(edges)]).astype(np.int64)
+
+
+def boost(Xb: np.ndarray, y: np.ndarray, p: dict, n_bins: int, seed: int, lam: float = 1.0):
+    """Squared-loss boosting with level-wise trees on binned features; returns (base, trees).
+
+    Each level builds gradient and count histograms of every open node with one
+    ``bincount``, picks the best (feature, bin) per node and moves the rows, all
+    as array operations.
+    """
+    rng = np.random.default_rng(seed)
+    n, f = Xb.shape
+    base = float(y.mean())
+    pred = np.full(n, base)
+    trees = []
+    n_col = max(1, int(round(p["column_sampling"] * f)))
+    depth_max = int(p["max_depth"])
+    for _ in range(int(p["trees"])):
+        rows = np.flatnonzero(rng.random(n) < p["row_sampling"]) if p["row_sampling"] < 1 else np.arange(n)
+        if len(rows) == 0:
+            continue
+        cols = np.sort(rng.choice(f, n_col, replace=False))
+        g = pred[rows] - y[rows]
+        xb = Xb[np.ix_(rows, cols)]
+        cap = 2 * len(rows) + 3
+        feat = np.full(cap, -1, dtype=np.int64)
+        ccol = np.zeros(cap, dtype=np.int64)
+        thr = np.zeros(cap, dtype=np.int64)
+        left = np.full(cap, -1, dtype=np.int64)
+        right = np.full(cap, -1, dtype=np.int64)
+        used = 1
+        node = np.zeros(len(rows), dtype=np.int64)
+        frontier = np.array([0])
+        slot_of = np.full(cap, -1, dtype=np.int64)
+        for _depth in range(depth_max):
+            L = len(frontier)
+            slot_of[frontier] = np.arange(L)
+            slot = slot_of[node]
+            live = slot >= 0
+            key = (slot[live, None] * n_col + np.arange(n_col)[None, :]) * n_bins + xb[live]
+            size = L * n_col * n_bins
+            G = np.bincount(key.ravel(), np.repeat(g[live], n_col), size).reshape(L, n_col, n_bins)
+            H = np.bincount(key.ravel(), None, size).reshape(L, n_col, n_bins).astype(float)
+            slot_of[frontier] = -1
+            GL, HL = np.cumsum(G, 2), np.cumsum(H, 2)
+            Gt, Ht = GL[:, :1, -1:], HL[:, :1, -1:]
+            GR, HR = Gt - GL, Ht - HL
+            gain = 0.5 * (GL ** 2 / (HL + lam) + GR ** 2 / (HR + lam) - Gt ** 2 / (Ht + lam)) - p["min_split_gain"]
+            gain[(HL < p["min_leaf_weight"]) | (HR < p["min_leaf_weight"])] = -np.inf
+            flat = gain.reshape(L, -1)
+            best = flat.argmax(1)
+            split = flat[np.arange(L), best] > 0
+            if not split.any():
+                break
+            sn = frontier[split]
+            c, b = np.divmod(best[split], n_bins)
+            k = len(sn)
+            feat[sn], ccol[sn], thr[sn] = cols[c], c, b
+            left[sn] = used + 2 * np.arange(k)
+            right[sn] = left[sn] + 1
+            used += 2 * k
+            moving = np.isin(node, sn)
+            r = np.flatnonzero(moving)
+            nd = node[r]
+            go_left = xb[r, ccol[nd]] <= thr[nd]
+            node[r] = np.where(go_left, left[nd], right[nd])
+            children = np.concatenate([left[sn], right[sn]])
+            # Only nodes heavy enough for two legal leaves can split further.
+            counts = np.bincount(node, None, used)
+            frontier = children[counts[children] >= 2 * max(p["min_leaf_weight"], 1.0)]
+            if len(frontier) == 0:
+                break
+        gs = np.bincount(node, g, used)
+        hs = np.bincount(node, None, used)
+        value = -gs / (hs + lam)
+        tree = (feat[:used], thr[:used], left[:used], right[:used], value)
+        trees.append(tree)
+        pred += p["learning_rate"] * predict_tree(tree, Xb)
+    return base, trees
+
+
+def predict_tree(tree, Xb: np.ndarray) -> np.ndarray:
+    feat, thr, left, right, value = tree
+    node = np.zeros(len(Xb), dtype=np.int64)
+    while True:
+        internal = left[node] >= 0
+        if not internal.any():
+            return value[node]
+        f = np.where(internal, feat[node], 0)
+        go = Xb[np.arange(len(Xb)), f] <= thr[node]
+        node = np.where(internal, np.where(go, left[node], right[node]), node)
+
+
+def predict(model, Xb: np.ndarray, lr: float) -> np.ndarray:
+    base, trees = model
+    out = np.full(len(Xb), base)
+    for t in trees:
+        out += lr * predict_tree(t, Xb)
+    return out
+
+
+def tune(spark: SparkSession, X: np.ndarray, y: np.ndarray, folds: list[tuple[np.ndarray, np.ndarray]],
+         trials: pd.DataFrame, bins: int = 32, seed: int = 42) -> DataFrame:
+    """Mean test-block WAPE per trial, fitted as one Spark task per (trial, fold)."""
+    if len(X) > MAX_TRAIN_ROWS:
+        raise ValueError("training matrix too large to broadcast; tune per series")
+    ship_package(spark)
+    sc = spark.sparkContext
+    data = sc.broadcast((X, y, folds))
+    settings = trials.set_index("trial").to_dict("index")
+    k = len(folds)
+    tasks = spark.range(len(trials) * k).repartition(len(trials) * k)
+
+    def run(batches):
+        X_, y_, folds_ = data.value
+        for pdf in batches:
+            out = []
+            for tid in pdf["id"].tolist():
+                trial, fold = divmod(int(tid), k)
+                tr, te = folds_[fold]
+                edges = bin_edges(X_[tr], bins)
+                p = settings[trial]
+                model = boost(apply_bins(X_[tr], edges), y_[tr], p, bins + 1, seed + tid)
+                r_hat = predict(model, apply_bins(X_[te], edges), p["learning_rate"])
+                den = np.abs(y_[te]).sum()
+                out.append((trial, fold, float(np.abs(y_[te] - r_hat).sum() / den) if den > 0 else np.nan))
+            yield pd.DataFrame(out, columns=["trial", "fold", "wape"])
+
+    schema = "trial int, fold int, wape double"
+    scores = tasks.mapInPandas(run, schema).groupBy("trial").agg(F.avg("wape").alias("mean_wape"))
+    table = spark.createDataFrame(trials)
+    return table.join(scores, "trial").select(
+        "trial", F.col("trees").cast("int"), F.col("max_depth").cast("int"), "learning_rate", "row_sampling",
+        "column_sampling", "min_leaf_weight", "min_split_gain", "mean_wape")

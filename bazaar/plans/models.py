@@ -195,3 +195,31 @@ def restock_list(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = CL.stockout_risk_model(pf).checkpoint()
     curve = CL.precision_recall_curve(scored.where("in_holdout"))
     return CL.restock_list(scored, curve, pf)
+
+
+def tune_residual_model(spark: SparkSession, data_dir: str, trials: int = 60, k: int = 5,
+                        seed: int = 42) -> DataFrame:
+    """Mean fold WAPE of ``trials`` random residual-model settings on the training days."""
+    import numpy as np
+
+    from bazaar.operators.tuning import draw_trials, tune
+
+    t, daily, holidays = _inputs(spark, data_dir)
+    frame = RS.residual_frame(daily.select(DATE, "revenue"), t["promotions"], t["web_traffic"], holidays,
+                              TRAIN_END)
+    model_rows = frame.where(F.col(DATE) <= F.lit(TRAIN_END).cast("date"))
+    st = model_rows.agg(F.percentile("residual", 0.5).alias("m"), F.percentile("residual", 0.25).alias("a"),
+                        F.percentile("residual", 0.75).alias("b")).collect()[0]
+    med, iqr = float(st.m), float(st.b - st.a) or 1.0
+    medians = RS.fill_values(model_rows)
+    # One row per training day of one series: bounded by the calendar.
+    pdf = model_rows.fillna(medians).select(DATE, *RS.FEATURES, "residual").orderBy(DATE).toPandas()
+    X = pdf[RS.FEATURES].astype(float).to_numpy()
+    y = ((pdf["residual"] - med) / iqr).to_numpy()
+    n = len(y)
+    b = n // (k + 1)
+    folds = []
+    for i in range(k):
+        start = n - (k - i) * b
+        folds.append((np.arange(0, start), np.arange(start, start + b)))
+    return tune(spark, X, y, folds, draw_trials(trials, seed), seed=seed)
