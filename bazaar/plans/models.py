@@ -156,7 +156,7 @@ def propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored
 
 
-def propensity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def propensity_fold_f1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and sample std of fold F1 of the propensity model."""
     _, folds = CL.propensity_model(customer_model_table(spark, data_dir))
     return CL.f1_summary(folds)
@@ -223,3 +223,8 @@ def tune_residual_model(spark: SparkSession, data_dir: str, trials: int = 60, k:
         start = n - (k - i) * b
         folds.append((np.arange(0, start), np.arange(start, start + b)))
     return tune(spark, X, y, folds, draw_trials(trials, seed), seed=seed)
+
+
+def residual_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation accuracy of the hybrid and of the decomposition alone."""
+    return validation_report(fit_residual_model(spark, data_dir))
