@@ -119,3 +119,31 @@ def running_totals(df: DataFrame, order_by: Sequence[str | Column], sums: Sequen
                                       for c in sums])
     out = local.join(F.broadcast(offsets), "_pid")
     return out.select(*df.columns, *[(F.col(f"_run_{c}") + F.col(f"_off_{c}")).alias(f"cum_{c}") for c in sums])
+
+
+def grouped_exact_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[float]) -> DataFrame:
+    """Exact linear-interpolation quantiles of ``value`` per ``group`` from one distributed sort.
+
+    Rows are ranked once by (group, value); a group's ranks start after the
+    broadcast row counts of the groups before it. Meant for a handful of groups
+    (for example the columns of a table unpivoted to long form), each of any size.
+    Returns ``(group, p, value)``.
+    """
+    spark = df.sparkSession
+    vals = df.select(F.col(group), F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    ranked = global_rank(vals, [group, "_v"], rank_col="_rank")
+    counts = vals.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy(group).rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.select(group, "_n", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    p = spark.createDataFrame([(float(x),) for x in probs], "p double")
+    pos = F.col("p") * (F.col("_n") - 1)
+    targets = counts.crossJoin(p).select(
+        group, "p", (pos - F.floor(pos)).alias("_frac"),
+        F.explode(F.array(F.struct(F.lit(0).alias("_k"), (F.col("_off") + F.floor(pos) + 1).alias("_r")),
+                          F.struct(F.lit(1).alias("_k"), (F.col("_off") + F.ceil(pos) + 1).alias("_r")))).alias("_t")
+    ).select(group, "p", "_frac", "_t._k", "_t._r")
+    hits = ranked.select(F.col("_rank").alias("_r"), "_v").join(F.broadcast(targets), "_r")
+    agg = hits.groupBy(group, "p", "_frac").agg(
+        F.max(F.when(F.col("_k") == 0, F.col("_v"))).alias("_a"),
+        F.max(F.when(F.col("_k") == 1, F.col("_v"))).alias("_b"))
+    return agg.select(group, "p", (F.col("_a") + F.col("_frac") * (F.col("_b") - F.col("_a"))).alias("value"))
