@@ -78,13 +78,14 @@ def target_mean_encoding(df: DataFrame, cols: Sequence[str] = ("region", "acquis
                          names: Sequence[str] = ("region_enc", "channel_enc")) -> DataFrame:
     """Replace each category by the mean ``value`` of its rows in ``fit_on`` (all rows by default).
 
-    The per-value means are bounded by the category's cardinality and broadcast.
+    The per-value means have one row per category value; adaptive execution
+    broadcasts them when they are small.
     """
     fit = fit_on if fit_on is not None else df
     out = df
     for c, name in zip(cols, names):
         means = fit.where(F.col(c).isNotNull()).groupBy(c).agg(F.avg(value).alias(name))
-        out = out.join(F.broadcast(means), c, "left")
+        out = out.join(means, c, "left")
     return out.select("customer_id", *names)
 
 

@@ -283,3 +283,42 @@ SELECT sp.category, sp.order_date,
        round_even(greatest(br * pow(coalesce(gr, 1.0), year(sp.order_date) - 2022) * coalesce(pr.pr, 1.0), 0) * 100, 0) / 100 AS revenue
 FROM sp LEFT JOIN pr ON sp.category = pr.category AND month(sp.order_date) = pr.m AND day(sp.order_date) = pr.d
 LEFT JOIN b ON sp.category = b.category LEFT JOIN g ON sp.category = g.category"""
+
+
+def annual_growth(daily: DataFrame, measures: Sequence[str] = ("revenue", "cogs"), keys: Sequence[str] = (),
+                  first_year: int = 2013, last_year: int = 2022) -> DataFrame:
+    """Geometric mean of year-on-year total ratios over complete years (zero bases skipped, 1 if none)."""
+    y = daily.where(F.year(DATE).between(first_year, last_year)).groupBy(*keys, F.year(DATE).alias("_y")).agg(
+        *[F.sum(m).alias(m) for m in measures])
+    prev = y.select(*keys, (F.col("_y") + 1).alias("_y"), *[F.col(m).alias(f"_p_{m}") for m in measures])
+    r = y.join(prev, [*keys, "_y"])
+    g = r.groupBy(*keys).agg(*[F.exp(F.avg(F.ln(F.when(F.col(f"_p_{m}") != 0, F.col(m) / F.col(f"_p_{m}")))))
+                               .alias(f"growth_{m}") for m in measures])
+    return g.select(*keys, *[F.coalesce(f"growth_{m}", F.lit(1.0)).alias(f"growth_{m}") for m in measures])
+
+
+def seasonal_profile(daily: DataFrame, measures: Sequence[str] = ("revenue", "cogs"),
+                     keys: Sequence[str] = ()) -> DataFrame:
+    """Mean over years of each day's value over its year's mean daily value, per (month, day)."""
+    d = daily.withColumn("_y", F.year(DATE))
+    ym = d.groupBy(*keys, "_y").agg(*[F.avg(m).alias(f"_ym_{m}") for m in measures])
+    return d.join(ym, [*keys, "_y"]).groupBy(*keys, F.month(DATE).alias("month"),
+                                             F.dayofmonth(DATE).alias("day")).agg(
+        *[F.avg(safe_div(F.col(m), F.col(f"_ym_{m}"))).alias(f"profile_{m}") for m in measures])
+
+
+def baseline_backcast(daily: DataFrame, years: Sequence[int] = (2021, 2022),
+                      measures: Sequence[str] = ("revenue", "cogs")) -> DataFrame:
+    """The seasonal baseline rebuilt for each back-cast year from the years before it, beside the actuals.
+
+    For year Y the base year is Y - 1 and growth uses complete years up to Y - 1,
+    so the back-cast never sees the year it predicts.
+    """
+    out = None
+    for y in years:
+        hist = daily.where(F.year(DATE) < y)
+        fc = seasonal_baseline(hist, measures, base_year=y - 1, start=f"{y}-01-01", end=f"{y}-12-31")
+        part = fc.join(daily.select(DATE, *[F.col(m).alias(f"actual_{m}") for m in measures]), DATE) \
+            .withColumn("backcast_year", F.lit(y))
+        out = part if out is None else out.unionByName(part)
+    return out

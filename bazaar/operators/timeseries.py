@@ -97,11 +97,13 @@ TET_WINDOW = (-7, 3)
 
 
 def holiday_calendar(orders: DataFrame, last_year: int = 2024, anchors=LUNAR_NEW_YEAR,
-                     rules=HOLIDAY_RULES, tet_window=TET_WINDOW) -> DataFrame:
+                     rules=HOLIDAY_RULES, tet_window=TET_WINDOW,
+                     black_friday: tuple[int, int] | None = None) -> DataFrame:
     """One row per (holiday, year, offset) from the first order year to ``last_year``.
 
     Fixed-date rules are crossed with the years; the lunar new year uses the
-    anchor of each year that has one.
+    anchor of each year that has one. ``black_friday`` = (first, last offset)
+    adds the Friday in 22-28 November as one more event.
     """
     spark = orders.sparkSession
     years = orders.agg(F.year(F.min(DATE)).alias("y0")).select(
@@ -114,6 +116,11 @@ def holiday_calendar(orders: DataFrame, last_year: int = 2024, anchors=LUNAR_NEW
         "holiday string, anchor date, lo int, hi int")
     tet = tet.join(F.broadcast(years), F.year("anchor") == F.col("year"), "left_semi")
     rows = fixed_days.unionByName(tet)
+    if black_friday:
+        nov22 = F.make_date("year", F.lit(11), F.lit(22))
+        friday = F.date_add(nov22, F.pmod(F.lit(4) - F.weekday(nov22), F.lit(7)))
+        rows = rows.unionByName(years.select(F.lit("black_friday").alias("holiday"), friday.alias("anchor"),
+                                             F.lit(black_friday[0]).alias("lo"), F.lit(black_friday[1]).alias("hi")))
     return rows.select("holiday", "anchor", F.explode(F.sequence("lo", "hi")).alias("offset_days")) \
         .withColumn("event_date", F.date_add("anchor", F.col("offset_days")))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bazaar.operators import cleaning as C
 from bazaar.operators import quality as Q
 from bazaar.operators import master as M
 from bazaar.operators.timeseries import daily_sales as _daily_sales
@@ -88,3 +89,23 @@ def validate_order_lines(spark: SparkSession, data_dir: str, out_dir: str | None
 def quarantine_counts(checked: DataFrame) -> DataFrame:
     """Lines per reason, clean lines under a null reason."""
     return checked.groupBy("reason").count()
+
+
+def reconcile_summary(spark: SparkSession, data_dir: str, tolerance: float = 1_000_000.0) -> DataFrame:
+    """Overlap days, total delta, days over tolerance and the ten worst days of the reconciliation."""
+    return C.reconcile_summary(reconcile_revenue_with_payments(spark, data_dir, tolerance))
+
+
+def clean_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shipments with delivery days and missing fees as 0."""
+    return C.clean_shipments(ShopTables(spark, data_dir)["shipments"])
+
+
+def clean_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Promotions with duration, default category and default minimum order value."""
+    return C.clean_promotions(ShopTables(spark, data_dir)["promotions"])
+
+
+def inventory_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-product stock means and stockout and overstock months."""
+    return C.inventory_rollup(ShopTables(spark, data_dir)["inventory"])

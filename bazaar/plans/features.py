@@ -187,3 +187,24 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_rows(spark: SparkSession, data_dir: str, n: int = 800, seed: int = 42) -> DataFrame:
     """A repeatable sample of 800 products."""
     return FE.sample_rows(ShopTables(spark, data_dir)["products"], n, "product_id", seed)
+
+
+def annual_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Geometric-mean yearly growth of revenue and COGS over the complete years."""
+    return FC.annual_growth(_history(spark, data_dir))
+
+
+def seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day-of-year profile of revenue and COGS relative to each year's daily mean."""
+    return FC.seasonal_profile(_history(spark, data_dir))
+
+
+def baseline_backcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seasonal baseline back-cast on 2021 and 2022 beside actual daily revenue and COGS."""
+    return FC.baseline_backcast(_history(spark, data_dir))
+
+
+def baseline_backcast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MAE, RMSE, R-squared, WAPE and MAPE of the back-cast revenue per year."""
+    bc = baseline_backcast(spark, data_dir)
+    return FC.forecast_metrics(bc, "actual_revenue", "revenue", keys=("backcast_year",))

@@ -25,7 +25,8 @@ TRAIN_END, VAL_END = "2021-12-31", "2022-06-30"
 def _inputs(spark: SparkSession, data_dir: str):
     t = ShopTables(spark, data_dir)
     daily = shop_daily_sales(t)
-    holidays = TS.holiday_calendar(t["shop_orders"])
+    # The named holidays plus Black Friday, the third mega-sale day.
+    holidays = TS.holiday_calendar(t["shop_orders"], black_friday=(-1, 1))
     return t, daily, holidays
 
 
