@@ -167,6 +167,20 @@ def robust_scale(daily: DataFrame, cols: Sequence[str] = ("revenue", "cogs", "un
         for c in cols])
 
 
+def robust_unscale(scaled: DataFrame, daily: DataFrame, cols: Sequence[str] = ("revenue", "cogs", "units"),
+                   train_end: str = "2021-12-31", keys: Sequence[str] = ()) -> DataFrame:
+    """Inverse of ``robust_scale``: x = x_scaled * IQR + median with the same train statistics."""
+    train = daily.where(F.col(DATE) <= F.lit(train_end).cast("date"))
+    stats = train.groupBy(*keys).agg(*[
+        e for c in cols for e in (
+            F.percentile(c, 0.5).alias(f"_med_{c}"),
+            (F.percentile(c, 0.75) - F.percentile(c, 0.25)).alias(f"_iqr_{c}"))])
+    j = _join_keys(scaled, F.broadcast(stats), keys)
+    return j.select(*keys, DATE, *[
+        (F.col(f"{c}_scaled") * F.when(F.col(f"_iqr_{c}") == 0, F.lit(1.0)).otherwise(F.col(f"_iqr_{c}"))
+         + F.col(f"_med_{c}")).alias(c) for c in cols])
+
+
 def expanding_folds(daily: DataFrame, k: int = 5, train_end: str = "2021-12-31",
                     keys: Sequence[str] = ()) -> DataFrame:
     """Fold i tests rows n-(k-i)b .. n-(k-i-1)b-1 (b = n div (k+1)) and trains on all earlier rows."""

@@ -111,6 +111,9 @@ def hybrid_revenue_forecast(spark: SparkSession, data_dir: str, out_dir: str | N
     out = FC.cogs_from_revenue(rev, daily)
     if out_dir:
         out = out.checkpoint()
+        days = (dt.date.fromisoformat(FC.HORIZON_END) - dt.date.fromisoformat(FC.HORIZON_START)).days + 1
+        if out.count() != days:
+            raise ValueError(f"forecast must hold {days} days")
         write_table(out.coalesce(1), f"{out_dir}/hybrid_forecast", fmt="csv")
     return out
 

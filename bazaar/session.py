@@ -67,9 +67,12 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make ``bazaar`` importable in Python workers (grouped-map and Arrow UDFs).
 
-    Zips the installed package once per application into the shared work folder
-    and registers it with ``addPyFile``, so executors on other hosts load the
-    same code the driver runs.
+    Zips the installed package once per application and registers it with
+    ``addPyFile``, which copies it to every executor, so executors on other
+    hosts load the same code the driver runs. The zip is written under the
+    shared work folder when that folder is a local or mounted path; for a
+    cluster file system URL it is written next to the driver process, which is
+    the only reader of that file.
     """
     import os
     import zipfile
@@ -82,6 +85,8 @@ def ship_package(spark: SparkSession) -> None:
     folder = work_dir(spark, "pyfiles")
     if folder.startswith("file:"):
         folder = folder[len("file:"):]
+    if "://" in folder:
+        folder = tempfile.mkdtemp(prefix="bazaar-pyfiles-")
     os.makedirs(folder, exist_ok=True)
     target = os.path.join(folder, "bazaar.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
