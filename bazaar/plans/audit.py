@@ -8,9 +8,15 @@ from bazaar.operators import cleaning as C
 from bazaar.operators import quality as Q
 from bazaar.operators import master as M
 from bazaar.operators.timeseries import daily_sales as _daily_sales
+from bazaar.session import work_dir
 from bazaar.sources import ShopTables, load_report, write_table
 
 
+def _out(spark: SparkSession, out_dir: str | None, purpose: str) -> str:
+    """The folder a job writes to: the caller's, or a new one under the shared checkpoint folder."""
+    return (out_dir or work_dir(spark, purpose)).rstrip("/")
+
+
 def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Found flag, stored rows and declared columns per expected table; registers views."""
     return load_report(spark, data_dir)
@@ -26,9 +32,11 @@ def null_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.null_report(ShopTables(spark, data_dir))
 
 
-def audit_business_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Violations and PASS/FAIL per value rule of the shop."""
-    return Q.audit_business_rules(ShopTables(spark, data_dir))
+def audit_business_rules(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Violations and PASS/FAIL per value rule of the shop, written as the audit log."""
+    out = _out(spark, out_dir, "rule-audit")
+    write_table(Q.audit_business_rules(ShopTables(spark, data_dir)).coalesce(1), f"{out}/audit_log")
+    return spark.read.parquet(f"{out}/audit_log")
 
 
 def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,11 +50,11 @@ def date_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_constant_columns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Distinct values per inventory column; writes the cleaned inventory when ``out_dir`` is given."""
+    """Distinct values per inventory column; writes the inventory without its single-valued columns."""
+    out = _out(spark, out_dir, "inventory-clean")
     inv = ShopTables(spark, data_dir)["inventory"]
-    report = Q.constant_column_report(inv)
-    if out_dir:
-        write_table(Q.without_constant_columns(inv, report), f"{out_dir}/inventory_clean")
+    report = Q.constant_column_report(inv).checkpoint()
+    write_table(Q.without_constant_columns(inv, report), f"{out}/inventory_clean")
     return report
 
 
@@ -76,13 +84,19 @@ def reconcile_revenue_with_payments(spark: SparkSession, data_dir: str,
 
 
 def validate_order_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Every order line with the first rule it fails; writes clean and quarantined lines when asked."""
+    """Every order line with the first rule it fails.
+
+    Writes the clean lines, the quarantined lines with their reason and the count
+    per reason, and returns the checked lines.
+    """
+    out = _out(spark, out_dir, "order-lines")
     t = ShopTables(spark, data_dir)
     checked = Q.validate_order_lines(t["order_items"], t["shop_orders"], t["products"], t["promotions"])
-    if out_dir:
-        checked = checked.checkpoint()
-        write_table(checked.where("reason IS NULL").drop("reason"), f"{out_dir}/order_lines_clean")
-        write_table(checked.where("reason IS NOT NULL"), f"{out_dir}/order_lines_quarantine")
+    write_table(checked, f"{out}/order_lines_checked")
+    checked = spark.read.parquet(f"{out}/order_lines_checked")
+    write_table(checked.where("reason IS NULL").drop("reason"), f"{out}/order_lines_clean")
+    write_table(checked.where("reason IS NOT NULL"), f"{out}/order_lines_quarantine")
+    write_table(quarantine_counts(checked).coalesce(1), f"{out}/reason_counts")
     return checked
 
 

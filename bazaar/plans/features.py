@@ -9,6 +9,7 @@ from bazaar.operators import features as FE
 from bazaar.operators import forecast as FC
 from bazaar.operators import indicators as IN
 from bazaar.plans.series import shop_daily_sales
+from bazaar.session import work_dir
 from bazaar.sources import ShopTables, write_table
 
 SNAPSHOT = "2021-12-31"
@@ -24,10 +25,14 @@ def _baseline(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
 
 
 def seasonal_baseline_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """548 days of revenue and COGS from base-year level, yearly growth and a day-of-year profile."""
+    """548 days of revenue and COGS from base-year level, yearly growth and a day-of-year profile.
+
+    Writes the forecast file (CSV with a header) and returns the forecast.
+    """
+    out = (out_dir or work_dir(spark, "baseline-forecast")).rstrip("/")
     fc, _ = _baseline(spark, data_dir)
-    if out_dir:
-        write_table(fc.coalesce(1), f"{out_dir}/seasonal_baseline_forecast", fmt="csv")
+    fc = fc.checkpoint()
+    write_table(fc.coalesce(1), f"{out}/seasonal_baseline_forecast", fmt="csv")
     return fc
 
 
@@ -122,13 +127,15 @@ def weekday_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                       snapshot: str = SNAPSHOT) -> DataFrame:
-    """Customer features to the snapshot and the repeat-purchase label; writes the table when asked."""
+    """Customer features to the snapshot and the repeat-purchase label.
+
+    Writes the customer feature table after checking that no recency is negative.
+    """
+    out = (out_dir or work_dir(spark, "customer-snapshot")).rstrip("/")
     t = ShopTables(spark, data_dir)
-    snap = FE.customer_snapshot(t["order_items"], t["shop_orders"], snapshot)
-    if out_dir:
-        snap = snap.checkpoint()
-        FE.check_recency(snap)
-        write_table(snap, f"{out_dir}/customer_snapshot")
+    snap = FE.customer_snapshot(t["order_items"], t["shop_orders"], snapshot).checkpoint()
+    FE.check_recency(snap)
+    write_table(snap, f"{out}/customer_snapshot")
     return snap
 
 
@@ -151,37 +158,39 @@ def target_mean_encoding(spark: SparkSession, data_dir: str, snapshot: str = SNA
 
 def one_hot_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age group and gender dummies of each snapshot customer, first levels dropped."""
-    return FE.one_hot(customer_experience(spark, data_dir), {"age_group": "age_", "gender": "gender_"})
+    exp = customer_experience(spark, data_dir).checkpoint()
+    return FE.one_hot(exp, {"age_group": "age_", "gender": "gender_"})
 
 
 def customer_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Train/test split of snapshot customers by recency; writes both files when asked."""
-    split = FE.customer_split(customer_snapshot(spark, data_dir))
-    if out_dir:
-        split = split.checkpoint()
-        for name in ("train", "test"):
-            write_table(split.where(F.col("split") == name), f"{out_dir}/customers_{name}")
+    """Train/test split of snapshot customers by recency; writes the train and test files."""
+    out = (out_dir or work_dir(spark, "customer-split")).rstrip("/")
+    t = ShopTables(spark, data_dir)
+    split = FE.customer_split(FE.customer_snapshot(t["order_items"], t["shop_orders"], SNAPSHOT)).checkpoint()
+    for name in ("train", "test"):
+        write_table(split.where(F.col("split") == name), f"{out}/customers_{name}")
     return split
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five label-stratified, shuffled folds of the snapshot customers."""
-    return FE.stratified_folds(customer_snapshot(spark, data_dir))
+    t = ShopTables(spark, data_dir)
+    return FE.stratified_folds(FE.customer_snapshot(t["order_items"], t["shop_orders"], SNAPSHOT))
 
 
 def product_stockout_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Product feature table with the thirty-day stockout label."""
+    """Product feature table with the thirty-day stockout label; writes the table."""
+    out = (out_dir or work_dir(spark, "product-features")).rstrip("/")
     t = ShopTables(spark, data_dir)
-    pf = FE.product_stockout_features(t["inventory"], t["products"])
-    if out_dir:
-        write_table(pf, f"{out_dir}/product_features")
-    return pf
+    write_table(FE.product_stockout_features(t["inventory"], t["products"]), f"{out}/product_features")
+    return spark.read.parquet(f"{out}/product_features")
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label balance and positive-class weight of the customer and product tables."""
-    return FE.class_balance({"customer": customer_snapshot(spark, data_dir),
-                             "product": product_stockout_features(spark, data_dir)})
+    t = ShopTables(spark, data_dir)
+    return FE.class_balance({"customer": FE.customer_snapshot(t["order_items"], t["shop_orders"], SNAPSHOT),
+                             "product": FE.product_stockout_features(t["inventory"], t["products"])})
 
 
 def sample_rows(spark: SparkSession, data_dir: str, n: int = 800, seed: int = 42) -> DataFrame:

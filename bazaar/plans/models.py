@@ -16,6 +16,7 @@ from bazaar.operators import timeseries as TS
 from bazaar.operators.decomposition import decompose
 from bazaar.operators.smote import oversample_minority as _oversample
 from bazaar.plans.series import shop_daily_sales
+from bazaar.session import work_dir
 from bazaar.sources import ShopTables, write_table
 
 DATE = "order_date"
@@ -45,10 +46,17 @@ def residual_model(spark: SparkSession, data_dir: str, train_end: str = TRAIN_EN
     return RS.fit_residual(frame, train_end, val_end, seeds=seeds)
 
 
-def fit_residual_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validation days with the decomposition, the predicted residual and the hybrid prediction."""
+def fit_residual_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validation days with the decomposition, the predicted residual and the hybrid prediction.
+
+    Also writes the validation report (MAE, RMSE, R-squared, WAPE, MAPE of the
+    hybrid and of the decomposition alone).
+    """
+    out = (out_dir or work_dir(spark, "residual-model-report")).rstrip("/")
     model, data = residual_model(spark, data_dir)
-    return RS.score_rows(model, data.where("is_val"))
+    scored = RS.score_rows(model, data.where("is_val")).checkpoint()
+    write_table(validation_report(scored).coalesce(1), f"{out}/validation_report")
+    return scored
 
 
 def validation_report(scored: DataFrame) -> DataFrame:
@@ -103,18 +111,20 @@ def hybrid_forecast(spark: SparkSession, data_dir: str, history_end: str | None
 
 
 def hybrid_revenue_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """548 days of revenue from trend, seasons, events and a learned residual, and COGS from monthly ratios."""
+    """548 days of revenue from trend, seasons, events and a learned residual, and COGS from monthly ratios.
+
+    Fits on the full history, writes the forecast file and the back-test report, returns the forecast."""
+    folder = (out_dir or work_dir(spark, "hybrid-forecast")).rstrip("/")
     t, daily, _ = _inputs(spark, data_dir)
     fc = hybrid_forecast(spark, data_dir)
     rev = fc.select(F.date_format(DATE, "yyyy-MM-dd").alias("Date"),
                     round_half_even(floor_at("revenue", 0.0), 2).alias("Revenue"))
-    out = FC.cogs_from_revenue(rev, daily)
-    if out_dir:
-        out = out.checkpoint()
-        days = (dt.date.fromisoformat(FC.HORIZON_END) - dt.date.fromisoformat(FC.HORIZON_START)).days + 1
-        if out.count() != days:
-            raise ValueError(f"forecast must hold {days} days")
-        write_table(out.coalesce(1), f"{out_dir}/hybrid_forecast", fmt="csv")
+    out = FC.cogs_from_revenue(rev, daily).checkpoint()
+    days = (dt.date.fromisoformat(FC.HORIZON_END) - dt.date.fromisoformat(FC.HORIZON_START)).days + 1
+    if out.count() != days:
+        raise ValueError(f"forecast must hold {days} days")
+    write_table(out.coalesce(1), f"{folder}/hybrid_forecast", fmt="csv")
+    write_table(hybrid_backtest(spark, data_dir).coalesce(1), f"{folder}/backtest_report")
     return out
 
 
@@ -154,9 +164,12 @@ def customer_model_table(spark: SparkSession, data_dir: str, snapshot: str = SNA
     return joined.join(enc, "customer_id").join(dummies, "customer_id")
 
 
-def propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Out-of-fold repeat-purchase probability of every snapshot customer."""
-    scored, _ = CL.propensity_model(customer_model_table(spark, data_dir))
+def propensity_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Out-of-fold repeat-purchase probability of every snapshot customer; writes the fold F1 report."""
+    out = (out_dir or work_dir(spark, "propensity-report")).rstrip("/")
+    scored, folds = CL.propensity_model(customer_model_table(spark, data_dir))
+    scored = scored.checkpoint()
+    write_table(CL.f1_summary(CL.fold_f1(scored)).coalesce(1), f"{out}/fold_f1")
     return scored
 
 
@@ -231,4 +244,5 @@ def tune_residual_model(spark: SparkSession, data_dir: str, trials: int = 60, k:
 
 def residual_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation accuracy of the hybrid and of the decomposition alone."""
-    return validation_report(fit_residual_model(spark, data_dir))
+    model, data = residual_model(spark, data_dir)
+    return validation_report(RS.score_rows(model, data.where("is_val")))

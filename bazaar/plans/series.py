@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.operators import timeseries as TS
+from bazaar.session import work_dir
 from bazaar.sources import ShopTables, write_table
 
 
@@ -84,13 +85,14 @@ def daily_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_daily_features(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                          train_end: str = "2021-12-31", val_end: str = "2022-06-30") -> DataFrame:
-    """Train/val/test labels with the year-ago lag; writes and verifies the splits when asked."""
+    """Train/val/test labels with the year-ago lag; writes the three sets and verifies them."""
+    out = (out_dir or work_dir(spark, "daily-splits")).rstrip("/")
     split = TS.split_daily_features(shop_daily_sales(ShopTables(spark, data_dir)), train_end, val_end)
-    if out_dir:
-        split = split.checkpoint()
-        for name in ("train", "val", "test"):
-            write_table(split.where(split.split == name), f"{out_dir}/daily_{name}")
-        verify_splits(split)
+    write_table(split, f"{out}/daily_split")
+    split = spark.read.parquet(f"{out}/daily_split")
+    for name in ("train", "val", "test"):
+        write_table(split.where(split.split == name), f"{out}/daily_{name}")
+    verify_splits(split)
     return split
 
 
