@@ -89,13 +89,26 @@ def boost(Xb: np.ndarray, y: np.ndarray, p: dict, n_bins: int, seed: int, lam: f
             key = (slot[live, None] * n_col + np.arange(n_col)[None, :]) * n_bins + xb[live]
             size = L * n_col * n_bins
             G = np.bincount(key.ravel(), np.repeat(g[live], n_col), size).reshape(L, n_col, n_bins)
-            H = np.bincount(key.ravel(), None, size).reshape(L, n_col, n_bins).astype(float)
+            H = np.bincount(key.ravel(), None, size).reshape(L, n_col, n_bins)
             slot_of[frontier] = -1
-            GL, HL = np.cumsum(G, 2), np.cumsum(H, 2)
-            Gt, Ht = GL[:, :1, -1:], HL[:, :1, -1:]
+            GL = np.cumsum(G, 2, dtype=np.float32)
+            HL = np.cumsum(H, 2, dtype=np.float32)
+            Gt, Ht = GL[:, :1, -1:].copy(), HL[:, :1, -1:].copy()
             GR, HR = Gt - GL, Ht - HL
-            gain = 0.5 * (GL ** 2 / (HL + lam) + GR ** 2 / (HR + lam) - Gt ** 2 / (Ht + lam)) - p["min_split_gain"]
-            gain[(HL < p["min_leaf_weight"]) | (HR < p["min_leaf_weight"])] = -np.inf
+            bad = (HL < p["min_leaf_weight"]) | (HR < p["min_leaf_weight"])
+            # Split gain, computed in place: GL^2/(HL+l) + GR^2/(HR+l) - Gt^2/(Ht+l), halved, minus the penalty.
+            np.square(GL, out=GL)
+            HL += lam
+            GL /= HL
+            np.square(GR, out=GR)
+            HR += lam
+            GR /= HR
+            GL += GR
+            GL -= Gt * Gt / (Ht + lam)
+            GL *= 0.5
+            GL -= p["min_split_gain"]
+            GL[bad] = -np.inf
+            gain = GL
             flat = gain.reshape(L, -1)
             best = flat.argmax(1)
             split = flat[np.arange(L), best] > 0
@@ -108,8 +121,9 @@ def boost(Xb: np.ndarray, y: np.ndarray, p: dict, n_bins: int, seed: int, lam: f
             left[sn] = used + 2 * np.arange(k)
             right[sn] = left[sn] + 1
             used += 2 * k
-            moving = np.isin(node, sn)
-            r = np.flatnonzero(moving)
+            is_split = np.zeros(cap, dtype=bool)
+            is_split[sn] = True
+            r = np.flatnonzero(is_split[node])
             nd = node[r]
             go_left = xb[r, ccol[nd]] <= thr[nd]
             node[r] = np.where(go_left, left[nd], right[nd])
@@ -124,7 +138,14 @@ def boost(Xb: np.ndarray, y: np.ndarray, p: dict, n_bins: int, seed: int, lam: f
         value = -gs / (hs + lam)
         tree = (feat[:used], thr[:used], left[:used], right[:used], value)
         trees.append(tree)
-        pred += p["learning_rate"] * predict_tree(tree, Xb)
+        # Rows in this tree's sample already sit in their leaves; only the others are walked.
+        step = np.empty(n)
+        step[rows] = value[node]
+        if len(rows) < n:
+            rest = np.ones(n, dtype=bool)
+            rest[rows] = False
+            step[rest] = predict_tree(tree, Xb[rest])
+        pred += p["learning_rate"] * step
     return base, trees
 
 
