@@ -105,7 +105,7 @@ def hybrid_forecast(spark: SparkSession, data_dir: str, history_end: str | None
     fit_end = (dt.date.fromisoformat(last) - dt.timedelta(days=holdout_days)).isoformat()
     model, _ = RS.fit_residual(frame, fit_end, last, seeds=seeds)
     expected = FC.future_frame(t["web_traffic"], start, end)
-    future = RS.static_features(spine, t["promotions"].limit(0), t["web_traffic"].limit(0), expected) \
+    future = RS.static_features(spine, None, None, expected) \
         .join(dec.select(DATE, "yhat"), DATE)
     return RS.recursive_forecast(model, hist, future)
 
