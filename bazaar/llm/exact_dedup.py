@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm.storage import stored, table
+from bazaar.llm.storage import free_name, stored, table
 
 FAN_IN_BITS = 4
 ROUNDS = 2
@@ -67,9 +67,7 @@ def mark_exact_copies(docs: DataFrame) -> DataFrame:
 
 def drop_exact_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of equal texts, all columns unchanged."""
-    name = "_row"
-    while name in docs.columns:
-        name += "_"
+    name = free_name(docs, "row")
     numbered = stored(docs.withColumn(name, F.monotonically_increasing_id()), "numbered-documents")
     rows = stored(digest_rows(numbered, F.col(name)), "digests")
     kept = exact_groups(rows).where("kept").select(F.col("row").alias(name))

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bazaar.llm.storage import stored, table
+from bazaar.llm.storage import free_name, stored, table
 
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5
@@ -74,7 +74,7 @@ def source_targets(sizes: DataFrame, share: float = SHARE, weights: tuple = WEIG
     return s.select("source", "source_size", "target", "place")
 
 
-def lay_out(docs: DataFrame, seed: int = 0) -> DataFrame:
+def lay_out(docs: DataFrame, seed: int = 0, row: Column | None = None) -> DataFrame:
     """Documents with their size and the place of their first word in the source's line.
 
     Order within a source is by a hash of the id. The running total goes over fixed lanes
@@ -83,7 +83,7 @@ def lay_out(docs: DataFrame, seed: int = 0) -> DataFrame:
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     rows = stored(docs.select("doc_id", "source", size.alias("size"),
                               F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw"),
-                              F.monotonically_increasing_id().alias("row")), "mix-sizes")
+                              (F.monotonically_increasing_id() if row is None else row).alias("row")), "mix-sizes")
     lane = F.pmod("draw", F.lit(LANES))
     lanes = rows.groupBy(F.col("source").alias("lane_source"), lane.alias("lane")).agg(F.sum("size").alias("words"))
     before = Window.partitionBy("lane_source").orderBy("lane")
@@ -122,17 +122,18 @@ def slots_of(sources: DataFrame, block_words: int = BLOCK_WORDS, seed: int = 0)
                     permuted(at, n, F.col("keys")).alias("block"), "slot_words"))
 
 
-def mix_sources(docs: DataFrame, seed: int = 0,
-                block_words: int = BLOCK_WORDS) -> tuple[DataFrame, DataFrame, DataFrame]:
+def mix_sources(docs: DataFrame, seed: int = 0, block_words: int = BLOCK_WORDS, row: Column | None = None) -> tuple[
+        DataFrame, DataFrame, DataFrame]:
     """The mix of ``docs`` as (documents, sources, spans).
 
     ``spans`` has one row for each piece of a document in the mix: shard, slot, place and
     block, the document's row and doc_id, from_word (from 0) and n_words. ``documents`` has
     the size of every document, ``sources`` the size and target of every source. A null
     text has no words; documents without a source form one of their own; equal rows are
-    separate documents. The same documents and seed give the same mix.
+    separate documents. The same documents and seed give the same mix. ``row`` is a number
+    that names each row of ``docs``; without it, rows are numbered here.
     """
-    documents = stored(lay_out(docs, seed), "mix-layout")
+    documents = stored(lay_out(docs, seed, row), "mix-layout")
     sources = stored(source_targets(documents.groupBy("source").agg(F.sum("size").alias("source_size"))),
                      "mix-sources")
     numbers = sources.select(F.col("source").alias("name"), "place")
@@ -149,19 +150,31 @@ def mix_sources(docs: DataFrame, seed: int = 0,
     return documents, sources, spans
 
 
-def mix_shares(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """One row per document: doc_id, size, source_size, target, taken, source.
+def mix_shares(docs: DataFrame, seed: int = 0, row: Column | None = None) -> DataFrame:
+    """One row per document: doc_id, size, source_size, target, taken, source, row.
 
     ``taken`` is the number of the document's words in the mix, repeats counted.
     """
-    documents, sources, spans = mix_sources(docs, seed)
+    documents, sources, spans = mix_sources(docs, seed, row=row)
     taken = spans.groupBy("row").agg(F.sum("n_words").alias("taken"))
     numbers = sources.select(F.col("source").alias("name"), "source_size", "target")
     return (documents.join(taken, "row", "left").join(numbers, F.col("source").eqNullSafe(F.col("name")))
             .select("doc_id", "size", "source_size", "target",
-                    F.coalesce("taken", F.lit(0)).alias("taken"), "source"))
+                    F.coalesce("taken", F.lit(0)).alias("taken"), "source", "row"))
+
+
+def add_mix_shares(docs: DataFrame, seed: int = 0) -> DataFrame:
+    """``docs`` with the columns size, source_size, target and taken of ``mix_shares``.
+
+    Existing columns of these names are replaced.
+    """
+    docs = docs.drop("size", "source_size", "target", "taken")
+    name = free_name(docs, "row")
+    numbered = stored(docs.withColumn(name, F.monotonically_increasing_id()), "numbered-documents")
+    shares = mix_shares(numbered, seed, F.col(name)).drop("doc_id", "source").withColumnRenamed("row", name)
+    return numbered.join(shares, name).drop(name)
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share that each document of a data folder has in the mix of its sources."""
-    return mix_shares(table(spark, data_dir, "documents"))
+    return mix_shares(table(spark, data_dir, "documents")).drop("row")

@@ -46,11 +46,11 @@ def column_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.nda
 
 
 def row_slices(starts: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """Row ranges that hold at most ``limit`` bytes each, or a single longer row."""
+    """Row ranges of at most ``limit`` bytes and 65,535 rows each, or a single longer row."""
     row, rows = 0, len(starts) - 1
     while row < rows:
         end = int(np.searchsorted(starts, starts[row] + limit, "right")) - 1
-        end = min(max(end, row + 1), rows)
+        end = min(max(end, row + 1), row + 65_535, rows)
         yield row, end
         row = end
 
@@ -62,6 +62,12 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; sorting is much faster here than the hashing of np.unique."""
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
+
+
 _powers: dict[int, np.ndarray] = {}
 
 
