@@ -39,7 +39,7 @@ COVER = (0, 1, 4, 14, 16)
 SHARD_BYTES = 8 << 20
 # Text whose names one task merges at a time.
 RANGE_BYTES = 24 << 20
-SLICE = 1 << 19
+SLICE = 1 << 14
 NO_ID = np.iinfo(np.int64).max
 
 _SAMPLED = np.isin(np.arange(PERIOD), COVER)
@@ -56,12 +56,15 @@ def _triple(names: np.ndarray, width: int) -> np.ndarray:
 def names_at(buf: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
     """Names of the strings of 27 or 50 bytes that start at the given sorted places."""
     out = np.empty(len(places), np.uint64)
-    for low in range(0, len(buf), SLICE):
-        a, b = np.searchsorted(places, (low, low + SLICE))
+    # Slices are small enough for their names to stay in the processor's cache.
+    cuts = np.searchsorted(places, np.arange(0, len(buf) + SLICE, SLICE)).tolist()
+    for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
         if a == b:
             continue
+        low = k * SLICE
         part = buf[low:low + SLICE + length].astype(np.uint64)
-        names = _triple(_triple(_triple(part + np.uint64(1), 1), 3), 9)
+        part += np.uint64(1)
+        names = _triple(_triple(_triple(part, 1), 3), 9)
         at = places[a:b] - low
         found = names[at]
         if length > NAME:
@@ -70,6 +73,23 @@ def names_at(buf: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
     return out
 
 
+def groups(names: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """An order that sorts the names, where each distinct name begins in it, and each one's number."""
+    order = np.argsort(names)
+    ordered = names[order]
+    new = np.concatenate([[True], ordered[1:] != ordered[:-1]]) if len(names) else np.zeros(0, bool)
+    return order, np.flatnonzero(new), np.cumsum(new) - 1
+
+
+def covered(starts: np.ndarray, width: int, size: int) -> np.ndarray:
+    """Which of ``size`` places lie in a stretch of ``width`` that begins at one of the starts."""
+    edges = np.zeros(size + width + 1, np.int8)
+    edges[starts] += 1
+    edges[starts + width] -= 1
+    # Starts are distinct, so each edge holds -1, 0 or 1.
+    return np.cumsum(edges[:size], dtype=np.int32) > 0
+
+
 def pack(values: np.ndarray) -> bytes:
     """64-bit numbers compressed byte plane by byte plane."""
     planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T)
@@ -113,15 +133,14 @@ class Shard:
         ``elsewhere`` has a bit for each of the shard's distinct sampled names in order.
         """
         places, names = self.sample(bits)
-        _, first, inverse = np.unique(names, return_index=True, return_inverse=True)
-        owner = np.searchsorted(self.ends, places, "right")
-        inside = np.zeros(len(first), bool)
-        inside[inverse[owner != owner[first][inverse]]] = True
-        hit = places[(elsewhere | inside)[inverse]]
-        around = np.zeros(len(self.buf) + 1, np.int32)
-        np.add.at(around, np.maximum(hit - PERIOD + 1, 0), 1)
-        np.add.at(around, hit + 1, -1)
-        starts = np.flatnonzero(np.cumsum(around[:-1]) > 0)
+        if not len(places):
+            return places, names
+        order, first, number = groups(names)
+        owner = np.searchsorted(self.ends, places, "right")[order]
+        inside = np.minimum.reduceat(owner, first) != np.maximum.reduceat(owner, first)
+        hit = places[order[(elsewhere | inside)[number]]]
+        # Strings that begin up to 20 bytes before a repeated name hold it.
+        starts = np.flatnonzero(covered(hit, PERIOD, len(self.buf) + PERIOD)[PERIOD - 1:len(self.buf) + PERIOD - 1])
         starts = starts[self._room(starts) >= LENGTH] if len(starts) else starts
         return starts, names_at(self.buf, starts, LENGTH)
 
@@ -131,14 +150,12 @@ class Shard:
         ``earlier`` tells for each distinct string whether another shard holds it in a
         document before the first one of this shard.
         """
-        cover = np.zeros(len(self.buf) + 1, np.int32)
+        removed = np.zeros(len(self.buf), bool)
         if len(starts):
-            _, first, inverse = np.unique(names, return_index=True, return_inverse=True)
-            ids = self.ids[np.searchsorted(self.ends, starts, "right")]
-            gone = starts[earlier[inverse] | (ids > ids[first][inverse])]
-            np.add.at(cover, gone, 1)
-            np.add.at(cover, gone + LENGTH, -1)
-        removed = np.cumsum(cover[:-1]) > 0
+            order, first, number = groups(names)
+            ids = self.ids[np.searchsorted(self.ends, starts, "right")][order]
+            gone = earlier[number] | (ids > np.minimum.reduceat(ids, first)[number])
+            removed = covered(starts[order[gone]], LENGTH, len(self.buf))
         for doc_id, low, high in zip(self.ids.tolist(), [0, *self.ends[:-1].tolist()], self.ends.tolist(), strict=True):
             part, text = removed[low:high], self.buf[low:high]
             edges = np.flatnonzero(np.diff(part.view(np.int8), prepend=0, append=0))
@@ -260,8 +277,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for number, shard, (elsewhere,) in _shards(batch):
                 starts, names = repeated(shard, elsewhere)
-                ordered, first = np.unique(names, return_index=True)
-                yield from send(number, ordered, shard.ids[np.searchsorted(shard.ends, starts[first], "right")])
+                if len(names):
+                    order, first, _ = groups(names)
+                    ids = shard.ids[np.searchsorted(shard.ends, starts, "right")][order]
+                    yield from send(number, names[order[first]], np.minimum.reduceat(ids, first))
 
     def before(runs: pa.Table) -> pa.Table:
         found = [unpack_sorted(x.as_py()) for x in runs.column("names")]
