@@ -5,12 +5,14 @@ id. Only the order of suffixes by their first 50 bytes matters for that, so sort
 that depth, and names are hashes: equal strings have equal names, which is all that the
 comparison of neighbours asks for.
 
-1. Texts are packed into shards. Positions in a difference cover modulo 21 are the sample:
+1. Texts are packed into shards. A text that equals an earlier one goes as a whole and takes
+   no further part, for whatever it holds also starts in the earlier one.
+2. Positions in a difference cover modulo 21 are the sample:
    for any two places of the corpus, some shift below 21 puts both into it.
-2. Three bytes get a name, three such names the name of nine bytes, three of those that of
+3. Three bytes get a name, three such names the name of nine bytes, three of those that of
    27. Each shard sends its sampled names, sorted, to the task of their range. Merging the
    runs shows which names stand in several shards.
-3. A string of 50 bytes can only repeat if a sampled name inside it does. Those strings are
+4. A string of 50 bytes can only repeat if a sampled name inside it does. Those strings are
    named from two names of 27 bytes, sorted and merged in the same way, now with the
    smallest document of each shard. Equal neighbours show which strings occur earlier.
 
@@ -22,6 +24,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +41,7 @@ PERIOD = 21
 COVER = (0, 1, 4, 14, 16)
 SHARD_BYTES = 8 << 20
 # Text whose names one task merges at a time.
-RANGE_BYTES = 24 << 20
+RANGE_BYTES = 16 << 20
 SLICE = 1 << 14
 NO_ID = np.iinfo(np.int64).max
 
@@ -114,8 +117,9 @@ def unpack_sorted(data: bytes) -> np.ndarray:
 class Shard:
     """Packed texts in order of doc_id."""
 
-    def __init__(self, ids: np.ndarray, ends: np.ndarray, text: bytes):
-        self.ids, self.ends = ids, ends
+    def __init__(self, ids: np.ndarray, ends: np.ndarray, copies: np.ndarray, text: bytes):
+        """``copies`` tells which texts equal an earlier one."""
+        self.ids, self.ends, self.copies = ids, ends, copies
         self.buf = np.frombuffer(text, np.uint8)
 
     def _room(self, places: np.ndarray) -> np.ndarray:
@@ -124,7 +128,8 @@ class Shard:
     def sample(self, bits: int) -> tuple[np.ndarray, np.ndarray]:
         """Sampled places and their names, cut to ``bits``."""
         places = np.flatnonzero(np.resize(_SAMPLED, len(self.buf)))
-        places = places[self._room(places) >= NAME] if len(places) else places
+        owner = np.searchsorted(self.ends, places, "right")
+        places = places[(self.ends[owner] - places >= NAME) & ~self.copies[owner]] if len(places) else places
         return places, names_at(self.buf, places, NAME) >> np.uint64(64 - bits)
 
     def repeated_strings(self, bits: int, elsewhere: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -156,21 +161,16 @@ class Shard:
             ids = self.ids[np.searchsorted(self.ends, starts, "right")][order]
             gone = earlier[number] | (ids > np.minimum.reduceat(ids, first)[number])
             removed = covered(starts[order[gone]], LENGTH, len(self.buf))
-        for doc_id, low, high in zip(self.ids.tolist(), [0, *self.ends[:-1].tolist()], self.ends.tolist(), strict=True):
+        for doc_id, copy, low, high in zip(self.ids.tolist(), self.copies.tolist(), [0, *self.ends[:-1].tolist()],
+                                           self.ends.tolist(), strict=True):
+            if copy and high - low >= LENGTH:
+                removed[low:high] = True
             part, text = removed[low:high], self.buf[low:high]
             edges = np.flatnonzero(np.diff(part.view(np.int8), prepend=0, append=0))
             yield (None if doc_id == NO_ID else doc_id, high - low, int(part.sum()), edges.reshape(-1, 2).tolist(),
                    text[~part].tobytes())
 
 
-def _shards(batch: pa.RecordBatch) -> Iterator[tuple[int, Shard, list]]:
-    """Shards of a batch with columns shard, ids, ends, size, text and any further ones."""
-    for row in range(batch.num_rows):
-        number, ids, ends, size, text, *more = (batch.column(i)[row].as_py() for i in range(batch.num_columns))
-        yield number, Shard(np.frombuffer(ids, np.int64), np.frombuffer(ends, np.int64),
-                            pa.decompress(text, size, "zstd", asbytes=True) if size else b""), more
-
-
 def packed_shards(docs: DataFrame) -> DataFrame:
     """Documents packed into shards and stored in buckets by shard number."""
     def pack_rows(ids: list, texts: list) -> pa.RecordBatch:
@@ -179,8 +179,9 @@ def packed_shards(docs: DataFrame) -> DataFrame:
         ends = np.cumsum([len(texts[i]) for i in order], dtype=np.int64)
         return pa.RecordBatch.from_arrays(
             [pa.array([uuid.uuid4().int >> 65]), pa.array([np.array(ids, np.int64)[order].tobytes()]),
-             pa.array([ends.tobytes()]), pa.array([len(data)]), pa.array([pa.compress(data, "zstd", asbytes=True)])],
-            ["shard", "ids", "ends", "size", "text"])
+             pa.array([ends.tobytes()]), pa.array([b"".join(blake2b(texts[i], digest_size=8).digest() for i in order)]),
+             pa.array([len(data)]), pa.array([pa.compress(data, "zstd", asbytes=True)])],
+            ["shard", "ids", "ends", "digests", "size", "text"])
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, texts, held = [], [], 0
@@ -198,7 +199,7 @@ def packed_shards(docs: DataFrame) -> DataFrame:
 
     spark = docs.sparkSession
     rows = docs.select("doc_id", "text").mapInArrow(
-        task, "shard bigint, ids binary, ends binary, size bigint, text binary")
+        task, "shard bigint, ids binary, ends binary, digests binary, size bigint, text binary")
     name = f"text_shards_{uuid.uuid4().hex}"
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (rows.write.bucketBy(buckets, "shard").sortBy("shard").option("path", f"{work_dir(spark, 'text-shards')}/table")
@@ -243,7 +244,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     # Names are long enough that a thousandth of them at most agree by chance.
     bits = min(max(total.bit_length() + 8, 32), 64)
     up = np.uint64(64 - bits)
-    columns = ["shard", "ids", "ends", "size", "text"]
+    columns = ["shard", "ids", "ends", "digests", "size", "text"]
 
     def send(number: int, values: np.ndarray, extra: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
         cuts = [0, *_split(values, ranges).tolist(), len(values)]
@@ -255,9 +256,33 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                  pa.array([None if extra is None else pack(extra[cuts[r]:cuts[r + 1]]) for r in used], pa.binary())],
                 ["shard", "range", "names", "first_ids"])
 
+    def firsts(names: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct names and the smallest id of each."""
+        order, first, _ = groups(names)
+        return names[order[first]], np.minimum.reduceat(ids[order], first) if len(ids) else ids
+
+    def parts_in(ordered: np.ndarray, found: list | None) -> np.ndarray:
+        return _bits(found, np.diff([0, *_split(ordered, ranges).tolist(), len(ordered)]))
+
+    def shards_in(batch: pa.RecordBatch) -> Iterator[tuple[int, Shard, list]]:
+        for row in range(batch.num_rows):
+            number, ids, ends, digests, size, text, equal, *more = (c[row].as_py() for c in batch.columns)
+            ids, digests = np.frombuffer(ids, np.int64), np.frombuffer(digests, np.uint64)
+            ordered, least = firsts(digests, ids)
+            at = np.searchsorted(ordered, digests)
+            copies = parts_in(ordered, equal)[at] | (ids > least[at])
+            text = pa.decompress(text, size, "zstd", asbytes=True) if size else b""
+            yield number, Shard(ids, np.frombuffer(ends, np.int64), copies, text), more
+
+    def whole_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                number, ids, digests = (c[row].as_py() for c in batch.columns)
+                yield from send(number, *firsts(np.frombuffer(digests, np.uint64), np.frombuffer(ids, np.int64)))
+
     def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for number, shard, _ in _shards(batch):
+            for number, shard, _ in shards_in(batch):
                 yield from send(number, distinct(shard.sample(bits)[1]) << up)
 
     def in_several(runs: pa.Table) -> pa.Table:
@@ -269,18 +294,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                         ["shard", "range", "bits"])
 
     def repeated(shard: Shard, elsewhere: list | None) -> tuple[np.ndarray, np.ndarray]:
-        sampled_names = distinct(shard.sample(bits)[1]) << up
-        counts = np.diff([0, *_split(sampled_names, ranges).tolist(), len(sampled_names)])
-        return shard.repeated_strings(bits, _bits(elsewhere, counts))
+        return shard.repeated_strings(bits, parts_in(distinct(shard.sample(bits)[1]) << up, elsewhere))
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for number, shard, (elsewhere,) in _shards(batch):
+            for number, shard, (elsewhere,) in shards_in(batch):
                 starts, names = repeated(shard, elsewhere)
                 if len(names):
-                    order, first, _ = groups(names)
-                    ids = shard.ids[np.searchsorted(shard.ends, starts, "right")][order]
-                    yield from send(number, names[order[first]], np.minimum.reduceat(ids, first))
+                    yield from send(number, *firsts(names, shard.ids[np.searchsorted(shard.ends, starts, "right")]))
 
     def before(runs: pa.Table) -> pa.Table:
         found = [unpack_sorted(x.as_py()) for x in runs.column("names")]
@@ -297,19 +318,21 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     def results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, shard, (elsewhere, earlier) in _shards(batch):
+            for _, shard, (elsewhere, earlier) in shards_in(batch):
                 starts, names = repeated(shard, elsewhere)
-                ordered = distinct(names)
-                counts = np.diff([0, *_split(ordered, ranges).tolist(), len(ordered)])
-                rows = list(shard.clean(starts, names, _bits(earlier, counts)))
+                rows = list(shard.clean(starts, names, parts_in(distinct(names), earlier)))
                 kinds = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.list_(pa.int64())), pa.binary()]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)],
                     ["doc_id", "n_bytes", "n_removed", "spans", "text"])
 
     message = "shard bigint, range int, names binary, first_ids binary"
-    once = _replies(shards.mapInArrow(sampled, message), shards, in_several, "elsewhere").select(*columns, "elsewhere")
-    twice = _replies(once.mapInArrow(strings, message), once, before, "earlier").select(*columns, "elsewhere", "earlier")
+    equal = _replies(shards.select("shard", "ids", "digests").mapInArrow(whole_texts, message), shards, before, "equal")
+    equal = equal.select(*columns, "equal")
+    once = _replies(equal.mapInArrow(sampled, message), equal, in_several, "elsewhere")
+    once = once.select(*columns, "equal", "elsewhere")
+    twice = _replies(once.mapInArrow(strings, message), once, before, "earlier")
+    twice = twice.select(*columns, "equal", "elsewhere", "earlier")
     return twice.mapInArrow(results, "doc_id bigint, n_bytes bigint, n_removed bigint, spans array<array<bigint>>, "
                                      "text binary")
 
