@@ -10,8 +10,9 @@ need little more than one arrival per shingle.
 Documents that agree in all slots of a band are candidates. They are not paired with each
 other: every member of a bucket is compared with the bucket's first document. Members that
 stay apart are then compared with further pivots of the bucket, until every member is
-either in one group or has been compared with all members of other groups. A comparison
-is the exact Jaccard similarity of the two shingle sets. Groups are the connected
+either in one group or has been compared with all members of other groups. Pairs whose sizes
+or signature sketches rule the similarity out are left aside; all others are compared by the
+exact Jaccard similarity of their shingle sets. Groups are the connected
 components of the verified links.
 
 Documents with equal shingle sets are one node from the start, so that thousands of copies
@@ -20,11 +21,12 @@ cost as much as one.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.llm.storage import stored, table
@@ -40,6 +42,8 @@ BANDS = 40
 BAND_SLOTS = 8
 BAND_CHOICE = np.stack([np.random.default_rng(b).permutation(SLOTS)[:BAND_SLOTS] for b in range(BANDS)])
 SLICE = 4 << 20
+# 64-bit words of a sketch.
+WORDS = 2 * SLOTS // 64
 # Pivots of a bucket that one further round compares with the members of other groups.
 PIVOTS = 128
 
@@ -94,7 +98,10 @@ def signatures(rows: np.ndarray, hashes: np.ndarray, weights: np.ndarray, n_rows
 
 
 def fingerprints(docs: DataFrame) -> DataFrame:
-    """doc_id, set_key (digest of the shingle set, null without words) and the band hashes."""
+    """doc_id, set_key (digest of the shingle set, null without words), bands, shingles and sketch.
+
+    The sketch has two bits of each signature slot.
+    """
     ship_package(docs.sparkSession)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,16 +115,21 @@ def fingerprints(docs: DataFrame) -> DataFrame:
                 place = np.arange(BAND_SLOTS, dtype=np.uint64) << np.uint64(32)
                 bands = np.add.reduce(mix(slots[:, BAND_CHOICE] + place), axis=2)
                 bands = mix(bands + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+                bits = (mix(slots) & np.uint64(3)).astype(np.uint8)
+                sketch = np.packbits(np.stack([bits & 1, bits >> 1], axis=2).reshape(n, -1), axis=1).view(np.int64)
                 total = np.zeros((len(hashes) + 1, 2), np.uint64)
                 np.cumsum(np.stack([mix(hashes), mix(hashes + np.uint64(1 << 50))], axis=1), axis=0, out=total[1:])
                 keys = np.ascontiguousarray(total[first[1:]] - total[first[:-1]])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(low, n),
                      pa.array([keys[i].tobytes() if first[i + 1] > first[i] else None for i in range(n)], pa.binary()),
-                     pa.ListArray.from_arrays(np.arange(0, (n + 1) * BANDS, BANDS, dtype=np.int32), bands.ravel())],
-                    ["doc_id", "set_key", "bands"])
+                     pa.ListArray.from_arrays(np.arange(0, (n + 1) * BANDS, BANDS, dtype=np.int32), bands.ravel()),
+                     pa.array(np.diff(first)),
+                     pa.ListArray.from_arrays(np.arange(0, (n + 1) * WORDS, WORDS, dtype=np.int32), sketch.ravel())],
+                    ["doc_id", "set_key", "bands", "shingles", "sketch"])
 
-    return docs.select("doc_id", "text").mapInArrow(task, "doc_id bigint, set_key binary, bands array<bigint>")
+    return docs.select("doc_id", "text").mapInArrow(task, "doc_id bigint, set_key binary, bands array<bigint>, "
+                                                           "shingles bigint, sketch array<bigint>")
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
@@ -182,8 +194,21 @@ def components(links: DataFrame) -> DataFrame:
         state = now
 
 
+def may_be_similar(threshold: float) -> Column:
+    """Whether two nodes x and y can be similar, by their numbers of shingles and sketches.
+
+    Slots that differ have each of their two bits differ at random. The limit lies five
+    standard deviations above the mean at the threshold, which misses a pair in a million.
+    """
+    apart = 1 - threshold
+    limit = SLOTS * apart + 5 * math.sqrt(SLOTS * (1.5 * apart - apart * apart))
+    differing = sum((F.bit_count(F.col("x_sketch")[i].bitwiseXOR(F.col("y_sketch")[i])) for i in range(WORDS)), F.lit(0))
+    return ((F.col("x_shingles") >= threshold * F.col("y_shingles")) & (F.col("y_shingles") >= threshold * F.col("x_shingles"))
+            & (differing <= limit))
+
+
 def linked_groups(nodes: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
-    """node, root for every node with near duplicates; ``nodes`` has columns node and bands."""
+    """node, root for every node with near duplicates; ``nodes`` has node, bands, shingles and sketch."""
     members = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n")).where("n > 1")
     members = stored(members.join(shared, "bucket").select("bucket", "node", "pivot"), "near-buckets")
@@ -198,21 +223,26 @@ def linked_groups(nodes: DataFrame, docs: DataFrame, threshold: float) -> DataFr
                    .select("bucket", "node", F.coalesce("root", "node").alias("root")))
         split = (grouped.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"))
                  .where("low <> high").select("bucket", "low"))
-        waiting = stored(grouped.join(split, "bucket").join(compared, ["bucket", "node"], "left_anti"), "near-waiting")
+        waiting = grouped.join(split, "bucket").join(compared, ["bucket", "node"], "left_anti")
+        waiting = stored(waiting.join(nodes.select("node", "shingles", "sketch"), "node"), "near-waiting")
         # Once every member beside the bucket's first group was a pivot, no pair is left.
         turn = F.pmod(F.xxhash64("node"), F.lit(PIVOTS))
         pivots = stored(waiting.where("root <> low").groupBy("bucket", turn.alias("turn"))
-                        .agg(F.min(F.struct("node", "root")).alias("p"))
-                        .select("bucket", F.col("p.node").alias("pivot"), F.col("p.root").alias("pivot_root")),
+                        .agg(F.min(F.struct("node", "root", "shingles", "sketch")).alias("p"))
+                        .select(F.col("bucket").alias("pivot_bucket"), F.col("p.node").alias("pivot"),
+                                F.col("p.root").alias("pivot_root"), F.col("p.shingles").alias("y_shingles"),
+                                F.col("p.sketch").alias("y_sketch")),
                         "near-pivots")
         if pivots.isEmpty():
             return roots
-        pairs = (waiting.join(pivots, "bucket").where("root <> pivot_root")
+        members_left = waiting.withColumnsRenamed({"shingles": "x_shingles", "sketch": "x_sketch"})
+        same = (F.col("bucket") == F.col("pivot_bucket")) & (F.col("root") != F.col("pivot_root"))
+        pairs = (members_left.join(pivots, same & may_be_similar(threshold))
                  .select(F.greatest("node", "pivot").alias("a"), F.least("node", "pivot").alias("b")).distinct())
         links = stored(verified(pairs, sets, threshold), "near-links")
         if not links.isEmpty():
             roots = components(links.union(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
-        compared = compared.union(pivots.select("bucket", F.col("pivot").alias("node")))
+        compared = compared.union(pivots.select(F.col("pivot_bucket").alias("bucket"), F.col("pivot").alias("node")))
 
 
 def near_groups(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -227,10 +257,10 @@ def near_groups(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     prints = stored(fingerprints(docs), "fingerprints")
     # Equal shingle sets are one node, named by their smallest doc_id.
     nodes = (prints.where("set_key IS NOT NULL AND doc_id IS NOT NULL").groupBy("set_key")
-             .agg(F.min(F.struct("doc_id", "bands")).alias("first"))
-             .select("set_key", F.col("first.doc_id").alias("node"), F.col("first.bands").alias("bands")))
+             .agg(F.min(F.struct("doc_id", "bands", "shingles", "sketch")).alias("first"))
+             .select("set_key", F.col("first.doc_id").alias("node"), "first.bands", "first.shingles", "first.sketch"))
     nodes = stored(nodes, "near-nodes")
-    roots = linked_groups(nodes.select("node", "bands"), docs, threshold)
+    roots = linked_groups(nodes, docs, threshold)
     classes = nodes.join(roots, "node", "left").select("set_key", F.coalesce("root", "node").alias("class_id"))
     return (prints.select("doc_id", "set_key").join(classes, "set_key", "left")
             .select("doc_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("class_id", "doc_id")).alias("class_id")))

@@ -3,8 +3,7 @@
 White space always separates tokens in the tokenizers served here, so the count at a
 prefix that ends after word i is the count after word i-1 plus the tokens of word i. One
 pass stores these counts for the whole text; any number of questions ("how many tokens?",
-"where must the text be cut to hold 2,048?") are then lookups in the stored table. A cut
-inside a word adds the count of that word's own prefix, so it is exact to the character.
+"where must the text be cut to hold 2,048?") are then lookups in the stored table.
 
 Words repeat, so each task encodes a word once with the tokenizer's library.
 """
@@ -26,7 +25,6 @@ VOCABULARY = "word_bpe_49k.json"
 TOKEN_LIMIT = 2048
 # Words remembered by one Python worker; when full, the memory starts anew.
 WORDS_KEPT = 600_000
-SPACE = b" \t\n\r\x0b\x0c"
 
 
 class PrefixCounter:
@@ -61,20 +59,15 @@ class PrefixCounter:
         counts[1:] = np.fromiter(map(self._known.__getitem__, words), np.int64, len(words))
         return np.cumsum(counts, out=counts)
 
-    def cut(self, text: bytes, words: list[bytes], counts: np.ndarray, limit: int) -> int:
-        """Bytes of the longest prefix with at most ``limit`` tokens, white space after it left out."""
-        if counts[-1] <= limit:
-            return len(text)
-        whole = int(np.searchsorted(counts, limit, "right")) - 1
-        at = 0
-        for word in words[:whole]:
-            at = text.index(word, at) + len(word)
-        word = words[whole].decode("utf-8", "replace")
-        fits = [n for n, c in enumerate(self._count([word[:n].encode() for n in range(1, len(word))]), 1)
-                if c <= limit - counts[whole]]
-        if fits:
-            at = text.index(words[whole], at) + len(word[:fits[-1]].encode())
-        return at
+
+def cut(text: bytes, words: list[bytes], counts: np.ndarray, limit: int) -> int:
+    """Bytes of the longest prefix that ends with a whole word and has at most ``limit`` tokens."""
+    if counts[-1] <= limit:
+        return len(text)
+    at = 0
+    for word in words[:int(np.searchsorted(counts, limit, "right")) - 1]:
+        at = text.index(word, at) + len(word)
+    return at
 
 
 _counters: dict[str, PrefixCounter] = {}
@@ -85,8 +78,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = TOKEN_LIMIT)
 
     ``n_tokens`` is what the tokenizer's library gives for the whole text, without added
     begin or end tokens; strings of special tokens inside a text count as the library
-    reads them by default. ``cut_bytes`` is the length of the longest prefix that holds
-    at most ``limit`` tokens. Null and empty texts have no tokens. Repeated rows and
+    reads them by default. ``cut_bytes`` is the length of the longest prefix of whole words
+    that holds at most ``limit`` tokens. Null and empty texts have no tokens. Repeated rows and
     missing ids are kept, other columns are not read.
     """
     ship_package(docs.sparkSession)
@@ -104,7 +97,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = TOKEN_LIMIT)
                 for text, words in zip(part, split, strict=True):
                     counts = counter.prefix_table(words)
                     totals.append(int(counts[-1]))
-                    cuts.append(counter.cut(text, words, counts, limit))
+                    cuts.append(cut(text, words, counts, limit))
             total = np.array(totals, np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes), pa.array(total), pa.array(total > limit),
