@@ -144,7 +144,7 @@ def mix_sources(docs: DataFrame, seed: int = 0, block_words: int = BLOCK_WORDS,
               .select("row", "doc_id", "place", "block", F.greatest(low - start, F.lit(0)).alias("from_word"),
                       F.greatest(start - low, F.lit(0)).alias("piece_start"),
                       F.least(end - low, F.lit(block_words)).alias("piece_end")))
-    spans = (pieces.join(slots_of(sources, block_words, seed), ["place", "block"])
+    spans = (pieces.join(slots_of(sources, block_words, seed).hint("merge"), ["place", "block"])
              .withColumn("n_words", F.least("piece_end", "slot_words") - F.col("piece_start")).where("n_words > 0")
              .select("shard", "slot", "place", "block", "row", "doc_id", "from_word", "n_words"))
     return documents, sources, spans
