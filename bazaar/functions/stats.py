@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bazaar.session import ensure_checkpoint_dir
+
 
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -24,17 +26,20 @@ def global_rank(df: DataFrame, order_by: Sequence[str | Column], rank_col: str =
                 partitions: int | None = None) -> DataFrame:
     """Append a 1-based row number in ascending ``order_by`` order over the whole frame.
 
-    ``order_by`` should end with a unique key so equal values are split across
-    range partitions instead of piling into one. Rows are range-partitioned,
-    sorted inside each partition and numbered with the position part of
-    ``monotonically_increasing_id``; each partition's offset is the broadcast
-    sum of the sizes of the partitions before it.
+    Rows are range-partitioned, sorted inside each partition and numbered with the
+    position part of ``monotonically_increasing_id``; each partition's offset is the
+    broadcast sum of the sizes of the partitions before it. The partitioned rows are
+    checkpointed, so numbers and sizes come from the same partitions. Equal values are
+    split across partitions; their order is arbitrary unless ``order_by`` ends with a
+    unique key.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     n = partitions or _partitions(df)
     keys = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    ranged = (df.repartitionByRange(n, *keys)
-              .sortWithinPartitions(*keys)
-              .withColumn("_mid", F.monotonically_increasing_id()))
+    ranged = (df.withColumn("_tie", F.monotonically_increasing_id())
+              .repartitionByRange(n, *keys, "_tie")
+              .sortWithinPartitions(*keys, "_tie").drop("_tie")
+              .withColumn("_mid", F.monotonically_increasing_id()).checkpoint())
     ranged = ranged.withColumns({
         "_pid": F.shiftright(F.col("_mid"), 33),
     }).withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid"), 33) + 1)
@@ -110,7 +115,8 @@ def running_totals(df: DataFrame, order_by: Sequence[str | Column], sums: Sequen
     """
     n = partitions or _partitions(df)
     keys = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    ranged = df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id())
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id()).checkpoint()
     within = Window.partitionBy("_pid").orderBy(*keys).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.select("*", *[F.sum(c).over(within).alias(f"_run_{c}") for c in sums])
     totals = ranged.groupBy("_pid").agg(*[F.sum(c).alias(f"_tot_{c}") for c in sums])

@@ -16,7 +16,7 @@ from bazaar.operators import timeseries as TS
 from bazaar.operators.decomposition import decompose
 from bazaar.operators.smote import oversample_minority as _oversample
 from bazaar.plans.series import shop_daily_sales
-from bazaar.session import work_dir
+from bazaar.session import ensure_checkpoint_dir, work_dir
 from bazaar.sources import ShopTables, write_table
 
 DATE = "order_date"
@@ -25,7 +25,9 @@ TRAIN_END, VAL_END = "2021-12-31", "2022-06-30"
 
 def _inputs(spark: SparkSession, data_dir: str):
     t = ShopTables(spark, data_dir)
-    daily = shop_daily_sales(t)
+    # Stored once; every later step reads the few thousand days instead of the order lines.
+    ensure_checkpoint_dir(spark)
+    daily = shop_daily_sales(t).checkpoint()
     # The named holidays plus Black Friday, the third mega-sale day.
     holidays = TS.holiday_calendar(t["shop_orders"], black_friday=(-1, 1))
     return t, daily, holidays
@@ -38,12 +40,12 @@ def fit_decomposition(spark: SparkSession, data_dir: str, train_end: str = TRAIN
 
 
 def residual_model(spark: SparkSession, data_dir: str, train_end: str = TRAIN_END, val_end: str = VAL_END,
-                   seeds=(42,)):
+                   seeds=(42,), features=RS.FEATURES):
     """The fitted residual model and its assembled day rows (history to ``val_end`` and beyond)."""
     t, daily, holidays = _inputs(spark, data_dir)
     frame = RS.residual_frame(daily.select(DATE, "revenue"), t["promotions"], t["web_traffic"], holidays,
                               train_end)
-    return RS.fit_residual(frame, train_end, val_end, seeds=seeds)
+    return RS.fit_residual(frame, train_end, val_end, seeds=seeds, features=features)
 
 
 def fit_residual_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -79,6 +81,14 @@ def prune_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return RS.prune(feature_contributions(spark, data_dir))
 
 
+def pruned_residual_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation days predicted by the residual model refitted on the kept features only."""
+    # One row per feature.
+    kept = [r.feature for r in prune_features(spark, data_dir).where("kept").orderBy("rank").collect()]
+    model, data = residual_model(spark, data_dir, features=[f for f in RS.FEATURES if f in kept] or RS.FEATURES)
+    return RS.score_rows(model, data.where("is_val"))
+
+
 def explain_peak_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Base value and twelve largest contributions of the highest predicted day."""
     model, data = residual_model(spark, data_dir)
@@ -88,9 +98,9 @@ def explain_peak_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hybrid_forecast(spark: SparkSession, data_dir: str, history_end: str | None = None,
                     start: str = FC.HORIZON_START, end: str = FC.HORIZON_END,
-                    seeds=(1, 2, 3, 4, 5), holdout_days: int = 182) -> DataFrame:
+                    seeds=(1, 2, 3, 4, 5), holdout_days: int = 182, inputs: tuple | None = None) -> DataFrame:
     """Recursive hybrid forecast ``(order_date, yhat, residual_pred, revenue)`` after the history."""
-    t, daily, holidays = _inputs(spark, data_dir)
+    t, daily, holidays = inputs or _inputs(spark, data_dir)
     hist = daily.select(DATE, "revenue")
     if history_end:
         hist = hist.where(F.col(DATE) <= F.lit(history_end).cast("date"))
@@ -100,10 +110,9 @@ def hybrid_forecast(spark: SparkSession, data_dir: str, history_end: str | None
     dec = decompose(full, holidays, last)
     frame = dec.where(F.col("revenue").isNotNull()).join(RS.with_history_features(hist), DATE) \
         .join(RS.static_features(hist.select(DATE), t["promotions"], t["web_traffic"]), DATE)
-    # The last half year of the history steers early stopping and the shrinkage of the
-    # correction; the decomposition itself is fitted on the whole history.
+    # The last half year chooses the number of trees; the final trees learn from all days.
     fit_end = (dt.date.fromisoformat(last) - dt.timedelta(days=holdout_days)).isoformat()
-    model, _ = RS.fit_residual(frame, fit_end, last, seeds=seeds)
+    model, _ = RS.fit_residual(frame, fit_end, last, seeds=seeds, refit=True)
     expected = FC.future_frame(t["web_traffic"], start, end)
     future = RS.static_features(spine, None, None, expected) \
         .join(dec.select(DATE, "yhat"), DATE)
@@ -115,8 +124,9 @@ def hybrid_revenue_forecast(spark: SparkSession, data_dir: str, out_dir: str | N
 
     Fits on the full history, writes the forecast file and the back-test report, returns the forecast."""
     folder = (out_dir or work_dir(spark, "hybrid-forecast")).rstrip("/")
-    t, daily, _ = _inputs(spark, data_dir)
-    fc = hybrid_forecast(spark, data_dir)
+    inputs = _inputs(spark, data_dir)
+    daily = inputs[1]
+    fc = hybrid_forecast(spark, data_dir, inputs=inputs)
     rev = fc.select(F.date_format(DATE, "yyyy-MM-dd").alias("Date"),
                     round_half_even(floor_at("revenue", 0.0), 2).alias("Revenue"))
     out = FC.cogs_from_revenue(rev, daily).checkpoint()
@@ -124,19 +134,20 @@ def hybrid_revenue_forecast(spark: SparkSession, data_dir: str, out_dir: str | N
     if out.count() != days:
         raise ValueError(f"forecast must hold {days} days")
     write_table(out.coalesce(1), f"{folder}/hybrid_forecast", fmt="csv")
-    write_table(hybrid_backtest(spark, data_dir).coalesce(1), f"{folder}/backtest_report")
+    write_table(hybrid_backtest(spark, data_dir, inputs=inputs).coalesce(1), f"{folder}/backtest_report")
     return out
 
 
 def hybrid_backtest(spark: SparkSession, data_dir: str, history_end: str = "2022-06-30",
-                    start: str = "2022-07-01", end: str = "2022-12-31") -> DataFrame:
+                    start: str = "2022-07-01", end: str = "2022-12-31", inputs: tuple | None = None) -> DataFrame:
     """Refit on history to ``history_end``, forecast to ``end`` and score against actual revenue.
 
     Rows: the hybrid, and repeating the value 364 days earlier, with MAE, RMSE,
     R-squared, WAPE and MAPE over the days that have sales.
     """
-    _, daily, _ = _inputs(spark, data_dir)
-    fc = hybrid_forecast(spark, data_dir, history_end, start, end)
+    inputs = inputs or _inputs(spark, data_dir)
+    daily = inputs[1]
+    fc = hybrid_forecast(spark, data_dir, history_end, start, end, inputs=inputs)
     actual = daily.select(DATE, F.col("revenue").alias("actual"))
     j = fc.select(DATE, F.col("revenue").alias("predicted")).join(actual, DATE)
     h = FC.forecast_metrics(j, "actual", "predicted").withColumn("model", F.lit("hybrid"))

@@ -10,6 +10,11 @@ from bazaar.streaming.daily_sales import start_daily_sales_stream
 from bazaar.streaming.latest_stock import start_latest_stock_stream
 
 
+def _files(data_dir: str, name: str) -> str:
+    """Pattern for a table that is a single file or a folder of part files."""
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def daily_sales_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Stream every order line of the folder into the daily sales table and return it.
 
@@ -19,9 +24,8 @@ def daily_sales_stream(spark: SparkSession, data_dir: str, state_dir: str | None
     """
     root = state_dir or work_dir(spark, "daily-sales")
     t = ShopTables(spark, data_dir)
-    q, store = start_daily_sales_stream(spark, data_dir, t["shop_orders"], t["products"],
-                                        f"{root}/store", f"{root}/checkpoint",
-                                        file_glob="order_items.parquet")
+    q, store = start_daily_sales_stream(spark, _files(data_dir, "order_items"), t["shop_orders"], t["products"],
+                                        f"{root}/store", f"{root}/checkpoint")
     q.awaitTermination()
     return store.read(spark)
 
@@ -29,7 +33,6 @@ def daily_sales_stream(spark: SparkSession, data_dir: str, state_dir: str | None
 def latest_stock_upsert(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Stream the inventory rows into the latest-snapshot-per-product table and return it."""
     root = state_dir or work_dir(spark, "latest-stock")
-    q, store = start_latest_stock_stream(spark, data_dir, f"{root}/store", f"{root}/checkpoint",
-                                         file_glob="inventory.parquet")
+    q, store = start_latest_stock_stream(spark, _files(data_dir, "inventory"), f"{root}/store", f"{root}/checkpoint")
     q.awaitTermination()
     return store.read(spark)

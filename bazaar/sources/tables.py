@@ -13,7 +13,11 @@ from bazaar.sources.schemas import SCHEMAS, SHOP_TABLES
 
 
 class MissingColumnError(ValueError):
-    """A stored table lacks a column its declared schema requires."""
+    """A stored table lacks a column its declared schema requires; ``table`` is what is stored."""
+
+    def __init__(self, message: str, table: DataFrame):
+        super().__init__(message)
+        self.table = table
 
 
 def _path(data_dir: str, name: str, fmt: str) -> str:
@@ -39,9 +43,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
     stored_cols = {c.lower() for c in stored.columns}
     missing = [f.name for f in schema.fields if f.name.lower() not in stored_cols]
     if missing:
-        raise MissingColumnError(f"{name}: missing declared columns {missing}")
+        raise MissingColumnError(f"{name}: missing declared columns {missing}", stored)
     if fmt == "csv":
-        return reader.schema(schema).csv(path)
+        # By header name, not by position: columns may come in any order.
+        return stored.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in schema.fields])
     return spark.read.schema(schema).format(fmt).load(path)
 
 

@@ -58,7 +58,7 @@ class DailySalesStore:
                 F.sum("quantity").alias("units"), F.count("promo_id").alias("promo_lines"))
             pairs = lines.select("month", "batch_id", "order_date", "order_id").distinct()
             _write_parts(deltas.repartition("month"), self.deltas, ["month", "batch_id"])
-            _write_parts(pairs.repartition("month"), self.pairs, ["month", "batch_id"])
+            _write_parts(pairs.repartition("month", F.pmod(F.xxhash64("order_id"), F.lit(16))), self.pairs, ["month", "batch_id"])
         finally:
             lines.unpersist()
         touched = F.col("month").isin(months)
