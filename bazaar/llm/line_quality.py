@@ -159,13 +159,14 @@ def fit(features: np.ndarray, length: np.ndarray, per_row: np.ndarray, labels: n
     return Model(weights, links, curve)
 
 
-def train(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> Model:
-    """Fit the model on about ``documents`` rows (doc_id, text, quality) at most.
+def train(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS) -> Model:
+    """Fit the model on at most ``documents`` labelled rows of ``docs``.
 
-    The rows with the smallest hash of their id are taken. Without rows of both labels the
-    model gives every line a half.
+    ``labels`` has one quality for each doc_id; those with the smallest hash of the id are
+    taken, and only their texts are read. Of several texts with one id the smallest counts.
+    Without rows of both labels the model gives every line a half.
     """
-    ship_package(labelled.sparkSession)
+    ship_package(docs.sparkSession)
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -177,9 +178,10 @@ def train(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> Model:
                     [batch.column(1).slice(low, high - low), pa.array([p.tobytes() for p in parts], pa.binary())],
                     ["quality", "lines"])
 
-    known = labelled.where("quality IN (0, 1)")
-    ids = known.select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(documents)
-    rows = (known.select("doc_id", "text").join(F.broadcast(ids), "doc_id").select("text", F.col("quality").cast("long"))
+    known = labels.where("quality IN (0, 1)").join(docs.select("doc_id"), "doc_id", "left_semi")
+    ids = known.select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
+    rows = (docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id")
+            .groupBy("doc_id", "quality").agg(F.min("text").alias("text")).select("text", F.col("quality").cast("long"))
             .mapInArrow(task, "quality bigint, lines binary").toArrow())
     labels = rows.column("quality").to_numpy().astype(int)
     if len(set(labels.tolist())) < 2:
@@ -236,7 +238,7 @@ def held_out(doc_id: str = "doc_id"):
 def train_on(docs: DataFrame, labels: DataFrame) -> Model:
     """The model from all labelled documents that are not held out."""
     known = labels.where(~held_out()).groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    return train(docs.select("doc_id", "text").join(known, "doc_id"))
+    return train(docs, known)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
