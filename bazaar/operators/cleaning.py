@@ -43,12 +43,22 @@ def ordered_category(df: DataFrame, col: str, levels: Sequence[str], rank_col: s
                            col: F.when(rank.isNotNull(), F.col(col))})
 
 
+def level_counts(df: DataFrame, col: str, levels: Sequence[str]) -> DataFrame:
+    """Rows at each declared level of ``col``, levels without rows too; '(none)' counts all other values."""
+    counts = ordered_category(df.select(col), col, levels, "_rank").groupBy(
+        F.coalesce(F.col(col), F.lit("(none)")).alias("level")).agg(F.count(F.lit(1)).alias("_n"))
+    declared = df.sparkSession.createDataFrame(
+        [*((v, i) for i, v in enumerate(levels, 1)), ("(none)", None)], "level string, level_rank int")
+    return declared.join(counts, "level", "left").select(
+        F.lit(col).alias("column_name"), "level", "level_rank", F.coalesce("_n", F.lit(0)).alias("row_count"))
+
+
 def derive_line_items(items: DataFrame) -> DataFrame:
     """Line revenue and promotion flags of every order line."""
     p1 = F.col("promo_id").isNotNull().cast("int")
     p2 = F.col("promo_id_2").isNotNull().cast("int")
     return items.withColumns({"line_revenue": line_revenue(), "has_promo": p1, "has_promo_2": p2,
-                              "promo_count": p1 + p2})
+                              "promo_stack_count": p1 + p2})
 
 
 def clean_shipments(shipments: DataFrame) -> DataFrame:
@@ -114,3 +124,41 @@ def reconcile_summary(reconciled: DataFrame, worst: int = 10) -> DataFrame:
     top = reconciled.orderBy(F.desc("abs_delta"), "order_date").limit(worst) \
         .agg(F.collect_list(F.struct("order_date", "abs_delta")).alias("worst_days"))
     return s.crossJoin(top)
+
+
+DERIVE_LINE_ITEMS_SQL = """
+SELECT *, quantity * unit_price - coalesce(discount_amount, 0) AS line_revenue,
+       (promo_id IS NOT NULL)::int AS has_promo, (promo_id_2 IS NOT NULL)::int AS has_promo_2,
+       (promo_id IS NOT NULL)::int + (promo_id_2 IS NOT NULL)::int AS promo_stack_count
+FROM order_items
+"""
+
+INTERACTION_FEATURES_SQL = """
+SELECT DISTINCT order_date,
+       CASE WHEN (month(order_date), day(order_date)) IN ((11, 11), (12, 12))
+              OR (month(order_date) = 11 AND day(order_date) BETWEEN 22 AND 28 AND isodow(order_date) = 5)
+            THEN isodow(order_date) - 1 ELSE 0 END::int AS weekday_x_mega_sale,
+       CASE WHEN isodow(order_date) > 5 THEN month(order_date) ELSE 0 END::int AS month_x_weekend
+FROM shop_orders WHERE order_date IS NOT NULL
+"""
+
+ORDERED_CATEGORIES_SQL = """
+WITH declared AS (
+    SELECT 'size' AS column_name, ['S', 'M', 'L', 'XL'] AS levels
+    UNION ALL SELECT 'age_group', ['18-24', '25-34', '35-44', '45-54', '55+']
+    UNION ALL SELECT 'order_status', ['created', 'paid', 'shipped', 'delivered', 'returned', 'cancelled']),
+found AS (
+    SELECT 'size' AS column_name, size AS v FROM products
+    UNION ALL SELECT 'age_group', age_group FROM customers
+    UNION ALL SELECT 'order_status', lower(trim(order_status)) FROM shop_orders),
+ranked AS (
+    SELECT column_name, nullif(coalesce(list_position(levels, v), 0), 0) AS level_rank
+    FROM found JOIN declared USING (column_name)),
+places AS (
+    SELECT column_name, levels, unnest(range(1, len(levels) + 1)) AS level_rank FROM declared
+    UNION ALL SELECT column_name, levels, NULL FROM declared)
+SELECT p.column_name, coalesce(p.levels[p.level_rank], '(none)') AS level, p.level_rank::int AS level_rank,
+       (SELECT count(*) FROM ranked r WHERE r.column_name = p.column_name
+        AND r.level_rank IS NOT DISTINCT FROM p.level_rank) AS row_count
+FROM places p
+"""

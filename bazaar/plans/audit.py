@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bazaar.functions.columns import norm_text
 from bazaar.operators import cleaning as C
 from bazaar.operators import quality as Q
 from bazaar.operators import master as M
@@ -123,3 +124,25 @@ def clean_promotions(spark: SparkSession, data_dir: str) -> DataFrame:
 def inventory_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-product stock means and stockout and overstock months."""
     return C.inventory_rollup(ShopTables(spark, data_dir)["inventory"])
+
+
+def derive_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order line with its revenue and promotion flags."""
+    return C.derive_line_items(ShopTables(spark, data_dir)["order_items"])
+
+
+def ordered_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows at each level of the shop's ordered categories: size, age group and order status."""
+    t = ShopTables(spark, data_dir)
+    orders = t["shop_orders"].select(norm_text("order_status").alias("order_status"))
+    return (C.level_counts(t["products"], "size", C.SIZES)
+            .unionByName(C.level_counts(t["customers"], "age_group", C.AGE_GROUPS))
+            .unionByName(C.level_counts(orders, "order_status", C.ORDER_STATUSES)))
+
+
+def override_with_truth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue with the money paid in its place where a day has payments, and the source of each value."""
+    t = ShopTables(spark, data_dir)
+    daily = _daily_sales(t["order_items"], t["shop_orders"], t["products"]).select("order_date", "revenue")
+    paid = Q.paid_per_day(t["payments"], t["shop_orders"]).withColumnRenamed("paid_total", "revenue")
+    return C.override_with_truth(daily, paid)

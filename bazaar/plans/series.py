@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.operators import timeseries as TS
+from bazaar.operators.cleaning import interaction_features as _interactions
 from bazaar.session import work_dir
 from bazaar.sources import ShopTables, write_table
 
@@ -28,6 +29,12 @@ def event_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return TS.event_flags(TS.order_days(ShopTables(spark, data_dir)["shop_orders"]))
 
 
+def interaction_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekday crossed with mega-sale days and month crossed with weekends, per order day."""
+    flags = TS.event_flags(TS.order_days(ShopTables(spark, data_dir)["shop_orders"]))
+    return _interactions(flags).select("order_date", "weekday_x_mega_sale", "month_x_weekend")
+
+
 def lunar_new_year_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each order day falls in the lunar-new-year shopping window."""
     return TS.lunar_new_year_flag(TS.order_days(ShopTables(spark, data_dir)["shop_orders"]))

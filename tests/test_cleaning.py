@@ -40,5 +40,5 @@ def test_override_with_truth(spark):
 def test_derive_line_items_flags(spark):
     df = spark.createDataFrame([(2, 10.0, None, "P1", None), (1, 5.0, 1.0, "P1", "P2")],
                                "quantity long, unit_price double, discount_amount double, promo_id string, promo_id_2 string")
-    got = [(r.line_revenue, r.promo_count) for r in C.derive_line_items(df).collect()]
+    got = [(r.line_revenue, r.promo_stack_count) for r in C.derive_line_items(df).collect()]
     assert got == [(20.0, 1), (4.0, 2)]
