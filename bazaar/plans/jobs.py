@@ -88,7 +88,8 @@ def impact_estimates(master: DataFrame, t: ShopTables) -> DataFrame:
     sla = B.sla_impact(t["shipments"], t["reviews"], t["product_returns"])
     gap = sla.agg((F.max(F.when(F.col("bucket") == "very_late", F.col("return_rate_pct")))
                    - F.max(F.when(F.col("bucket") == "on_time", F.col("return_rate_pct")))).alias("_g"))
-    delivery = gap.crossJoin(daily_net).select((F.col("_d") * 30 * F.col("_g") / 100.0 / 2.0).alias("v"))
+    monthly_net = daily_net.select((F.col("_d") * 30).alias("v"))
+    delivery = gap.select((F.col("_g") / 2.0).alias("v"))
     port = B.portfolio_summary(B.product_portfolio(master)).agg(
         (F.coalesce(F.sum(F.when(F.col("quadrant") == "Dogs", F.col("revenue"))), F.lit(0.0)) * 0.15).alias("v"))
     reg = B.region_performance(master)
@@ -100,7 +101,8 @@ def impact_estimates(master: DataFrame, t: ShopTables) -> DataFrame:
         _one(at_risk, "at_risk_revenue_recovered", "20% of At-Risk segment revenue"),
         _one(stockout, "stockout_loss_avoided", "worst category stockout days x mean daily net x 12 months"),
         _one(peak, "restock_uplift_pct", "int((peak seasonal index - 1) x 100 + 50)"),
-        _one(delivery, "delivery_gain", "30 days of net x half the very-late vs on-time return gap"),
+        _one(monthly_net, "monthly_net_revenue", "mean daily net x 30 days"),
+        _one(delivery, "delivery_return_rate_cut_pct", "half the very-late vs on-time return rate gap, in points"),
         _one(port, "portfolio_gain", "15% of Dogs revenue"),
         _one(region, "regional_gain", "best-to-worst revenue per customer gap x worst region customers"),
     ]

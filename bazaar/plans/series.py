@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bazaar.operators import timeseries as TS
 from bazaar.operators.cleaning import interaction_features as _interactions
@@ -99,19 +100,26 @@ def split_daily_features(spark: SparkSession, data_dir: str, out_dir: str | None
     split = spark.read.parquet(f"{out}/daily_split")
     for name in ("train", "val", "test"):
         write_table(split.where(split.split == name), f"{out}/daily_{name}")
-    verify_splits(split)
+    verify_splits(split, train_end, val_end)
     return split
 
 
-def verify_splits(split: DataFrame) -> DataFrame:
-    """Rows and date range per split; raises when train does not end before validation starts."""
-    from pyspark.sql import functions as F
-    summary = split.groupBy("split").agg(F.count(F.lit(1)).alias("rows"),
-                                         F.min("order_date").alias("first"),
-                                         F.max("order_date").alias("last"))
-    rows = {r.split: r for r in summary.collect()}
-    if "train" in rows and "val" in rows and not rows["train"].last < rows["val"].first:
-        raise ValueError("train split does not end before validation starts")
-    if "val" in rows and "test" in rows and not rows["val"].last < rows["test"].first:
-        raise ValueError("validation split does not end before test starts")
+def verify_splits(split: DataFrame, train_end: str, val_end: str) -> DataFrame:
+    """Rows, date range and missing lags per split.
+
+    Raises if days repeat, if a split reaches over its boundary date or if a train day lacks its lag.
+    """
+    summary = split.groupBy("split").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("order_date").alias("days"),
+        F.min("order_date").alias("first"), F.max("order_date").alias("last"),
+        F.count_if(F.col("revenue_lag_365").isNull()).alias("missing_lags"))
+    after = {"train": "", "val": train_end, "test": val_end}
+    until = {"train": train_end, "val": val_end, "test": "9999-12-31"}
+    for r in summary.collect():
+        if r.rows != r.days:
+            raise ValueError(f"the {r.split} split has {r.rows} rows for {r.days} days")
+        if not after[r.split] < str(r.first) <= str(r.last) <= until[r.split]:
+            raise ValueError(f"the {r.split} split runs from {r.first} to {r.last}, over its boundary")
+        if r.split == "train" and r.missing_lags:
+            raise ValueError(f"{r.missing_lags} train days lack the year-ago lag")
     return summary

@@ -2,7 +2,10 @@
 
 import datetime as dt
 
+import pytest
+
 from bazaar.operators import cleaning as C
+from bazaar.plans.series import verify_splits
 
 
 def test_ordered_category_ranks_and_nulls_unknown(spark):
@@ -42,3 +45,14 @@ def test_derive_line_items_flags(spark):
                                "quantity long, unit_price double, discount_amount double, promo_id string, promo_id_2 string")
     got = [(r.line_revenue, r.promo_stack_count) for r in C.derive_line_items(df).collect()]
     assert got == [(20.0, 1), (4.0, 2)]
+
+
+def test_split_check_finds_repeated_and_misplaced_days(spark):
+    ok = [("train", dt.date(2021, 12, 31), 1.0), ("val", dt.date(2022, 1, 1), 1.0), ("test", dt.date(2022, 7, 1), 1.0)]
+    bad = [("val", dt.date(2022, 1, 1), 1.0), ("val", dt.date(2021, 12, 31), 1.0), ("train", dt.date(2021, 1, 1), None)]
+    check = lambda rows: verify_splits(spark.createDataFrame(
+        rows, "split string, order_date date, revenue_lag_365 double"), "2021-12-31", "2022-06-30")
+    assert check(ok).count() == 3
+    for row in bad:
+        with pytest.raises(ValueError):
+            check([*ok, row])
