@@ -44,8 +44,9 @@ BAND_CHOICE = np.stack([np.random.default_rng(b).permutation(SLOTS)[:BAND_SLOTS]
 SLICE = 4 << 20
 # 64-bit words of a sketch.
 WORDS = 2 * SLOTS // 64
-# Pivots of a bucket that one further round compares with the members of other groups.
-PIVOTS = 128
+# Most pivots of a bucket that one further round compares with the members of other groups.
+# Rows are dealt to these places by hash; whoever shares a place waits for the next round.
+PIVOTS = 4096
 
 _EMPTY = np.uint64(2**64 - 1)
 _HASH_BITS = np.uint64(48)
