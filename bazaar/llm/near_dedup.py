@@ -10,10 +10,10 @@ need little more than one arrival per shingle.
 Documents that agree in all slots of a band are candidates. They are not paired with each
 other: every member of a bucket is compared with the bucket's first document. Members that
 stay apart are then compared with further pivots of the bucket, until every member is
-either in one group or has been compared with all members of other groups. Pairs whose sizes
-or signature sketches rule the similarity out are left aside; all others are compared by the
-exact Jaccard similarity of their shingle sets. Groups are the connected
-components of the verified links.
+either in one group or has been compared with all members of other groups. Pairs whose sizes,
+signature sketches or lone shingles (those of a single document, such as edits leave behind)
+rule the similarity out are left aside; all others are compared by the exact Jaccard
+similarity of their shingle sets. Groups are the connected components of the verified links.
 
 Documents with equal shingle sets are one node from the start, so that thousands of copies
 cost as much as one.
@@ -171,6 +171,22 @@ def verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
             .mapInArrow(task, "a bigint, b bigint"))
 
 
+def lone_shingles(sets: DataFrame) -> DataFrame:
+    """node and how many of its shingles no other row of ``sets`` has; nodes without any are absent."""
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            buf, starts = column_bytes(batch.column(1))
+            nodes = batch.column(0).to_numpy()
+            for low, high in row_slices(starts, SLICE):
+                values = np.frombuffer(buf[starts[low]:starts[high]].tobytes(), np.int32)
+                owners = np.repeat(nodes[low:high], np.diff(starts[low:high + 1]) // values.itemsize)
+                yield pa.RecordBatch.from_arrays([pa.array(owners), pa.array(values)], ["node", "shingle"])
+
+    return (sets.select("node", "shingle_set").mapInArrow(task, "node bigint, shingle int")
+            .groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("n")).where("n = 1")
+            .groupBy("node").agg(F.count("*").alias("lone")))
+
+
 def components(links: DataFrame) -> DataFrame:
     """node, root (smallest node of its connected component) for all nodes with links but the roots.
 
@@ -198,14 +214,15 @@ def components(links: DataFrame) -> DataFrame:
 def may_be_similar(threshold: float) -> Column:
     """Whether two nodes x and y can be similar, by their numbers of shingles and sketches.
 
+    They share at most the shingles that are not lone in either of them.
     Slots that differ have each of their two bits differ at random. The limit lies five
     standard deviations above the mean at the threshold, which misses a pair in a million.
     """
     apart = 1 - threshold
     limit = SLOTS * apart + 5 * math.sqrt(SLOTS * (1.5 * apart - apart * apart))
     differing = sum((F.bit_count(F.col("x_sketch")[i].bitwiseXOR(F.col("y_sketch")[i])) for i in range(WORDS)), F.lit(0))
-    return ((F.col("x_shingles") >= threshold * F.col("y_shingles")) & (F.col("y_shingles") >= threshold * F.col("x_shingles"))
-            & (differing <= limit))
+    shared = F.least(F.col("x_shingles") - F.col("x_lone"), F.col("y_shingles") - F.col("y_lone"))
+    return (shared >= threshold * (F.col("x_shingles") + F.col("y_shingles") - shared)) & (differing <= limit)
 
 
 def linked_groups(nodes: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
@@ -219,24 +236,32 @@ def linked_groups(nodes: DataFrame, docs: DataFrame, threshold: float) -> DataFr
     links = stored(verified(pairs, sets, threshold), "near-links")
     compared = members.select("bucket", F.col("pivot").alias("node")).distinct()
     roots = components(links)
+    lone = None
     while True:
         grouped = (members.join(roots, "node", "left")
                    .select("bucket", "node", F.coalesce("root", "node").alias("root")))
         split = (grouped.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"))
                  .where("low <> high").select("bucket", "low"))
         waiting = grouped.join(split, "bucket").join(compared, ["bucket", "node"], "left_anti")
-        waiting = stored(waiting.join(nodes.select("node", "shingles", "sketch"), "node"), "near-waiting")
+        if lone is None:
+            # Later rounds wait for fewer nodes, so what is lone here stays lone.
+            waiting = stored(waiting, "near-split")
+            lone = stored(lone_shingles(sets.join(waiting.select("node").distinct(), "node", "left_semi")), "near-lone")
+        waiting = (waiting.join(nodes.select("node", "shingles", "sketch"), "node").join(lone, "node", "left")
+                   .withColumn("lone", F.coalesce("lone", F.lit(0))))
+        # A node with too many lone shingles is similar to no other.
+        waiting = stored(waiting.where(F.col("shingles") - F.col("lone") >= threshold * F.col("shingles")), "near-waiting")
         # Once every member beside the bucket's first group was a pivot, no pair is left.
         turn = F.pmod(F.xxhash64("node"), F.lit(PIVOTS))
         pivots = stored(waiting.where("root <> low").groupBy("bucket", turn.alias("turn"))
-                        .agg(F.min(F.struct("node", "root", "shingles", "sketch")).alias("p"))
+                        .agg(F.min(F.struct("node", "root", "shingles", "sketch", "lone")).alias("p"))
                         .select(F.col("bucket").alias("pivot_bucket"), F.col("p.node").alias("pivot"),
                                 F.col("p.root").alias("pivot_root"), F.col("p.shingles").alias("y_shingles"),
-                                F.col("p.sketch").alias("y_sketch")),
+                                F.col("p.sketch").alias("y_sketch"), F.col("p.lone").alias("y_lone")),
                         "near-pivots")
         if pivots.isEmpty():
             return roots
-        members_left = waiting.withColumnsRenamed({"shingles": "x_shingles", "sketch": "x_sketch"})
+        members_left = waiting.withColumnsRenamed({"shingles": "x_shingles", "sketch": "x_sketch", "lone": "x_lone"})
         same = (F.col("bucket") == F.col("pivot_bucket")) & (F.col("root") != F.col("pivot_root"))
         pairs = (members_left.join(pivots, same & may_be_similar(threshold))
                  .select(F.greatest("node", "pivot").alias("a"), F.least("node", "pivot").alias("b")).distinct())

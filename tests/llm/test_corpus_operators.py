@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 from itertools import combinations
 
@@ -71,6 +72,26 @@ def test_near_duplicates(docs):
     assert {r.doc_id: r.class_id for r in got if r.doc_id} == root
 
 
+def test_near_duplicates_within_one_large_group(spark):
+    # Made-up copies of one text with 0 to 9 changed words: some are similar to the original,
+    # some only to a copy that shares their changes, some to none.
+    rng, texts = random.Random(3), []
+    for i in range(120):
+        kept = (texts[rng.randrange(len(texts))] if i % 3 == 0 and texts else [f"w{k}" for k in range(150)]).copy()
+        for _ in range(rng.randrange(10)):
+            kept[rng.randrange(150)] = f"x{rng.randrange(10**6)}"
+        texts.append(kept)
+    sets = [{tuple(t[k:k + 5]) for k in range(146)} for t in texts]
+    root = list(range(120))
+    for a, b in combinations(range(120), 2):
+        if root[a] != root[b] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+            low, high = sorted((root[a], root[b]))
+            root = [low if r == high else r for r in root]
+    assert 10 < len(set(root)) < 110
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    assert {r.doc_id: r.class_id for r in near_dedup.near_groups(frame).collect()} == dict(enumerate(root))
+
+
 def test_mixing(docs):
     rows = mixing.mix_shares(docs).collect()
     assert len(rows) == len(TEXTS) and all(r.taken <= 2 * r.size for r in rows)
