@@ -1,10 +1,10 @@
 """Keep each product's latest inventory snapshot current as monthly rows arrive.
 
-The merge keeps, per product, the row with the latest ``snapshot_date``. It is
-idempotent and order-independent, so a replayed batch or a late, repeated or
-out-of-order row cannot change a newer result. The table is stored in hash
-buckets of ``product_id``; a batch rewrites only the buckets it touches, after
-materialising the merged rows so the write never reads its own target.
+Every micro-batch is reduced to one row per product and written to its own folder,
+``batch_id=N``. The current table is the row with the latest ``snapshot_date`` per product
+over all batches. No stored row is ever replaced by a later batch, so a stop during a write
+loses nothing; a batch replayed after it writes its own folder again from the source.
+Late, repeated and out-of-order rows cannot change a newer result.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from bazaar.sources.schemas import SCHEMAS
 
 COLUMNS = [f.name for f in SCHEMAS["inventory"].fields]
-STORED = T.StructType(list(SCHEMAS["inventory"].fields) + [T.StructField("bucket", T.IntegerType())])
+STORED = T.StructType(list(SCHEMAS["inventory"].fields) + [T.StructField("batch_id", T.LongType())])
 
 
 def latest_per_product(rows: DataFrame) -> DataFrame:
@@ -28,37 +28,18 @@ def latest_per_product(rows: DataFrame) -> DataFrame:
 
 
 class LatestStockStore:
-    def __init__(self, root: str, buckets: int = 16):
-        self.path = root.rstrip("/") + "/latest"
-        self.buckets = buckets
+    """Folder of the latest rows per product of each batch."""
 
-    def _bucket(self):
-        return F.pmod(F.xxhash64("product_id"), F.lit(self.buckets)).cast("int")
+    def __init__(self, root: str):
+        self.path = root.rstrip("/") + "/latest"
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        fresh = latest_per_product(batch.select(*COLUMNS)).withColumn("bucket", self._bucket()).persist()
-        try:
-            touched = [r[0] for r in fresh.select("bucket").distinct().collect()]
-            if not touched:
-                return
-            merged = fresh
-            try:
-                current = spark.read.schema(STORED).parquet(self.path) \
-                    .where(F.col("bucket").isin(touched))
-                merged = current.unionByName(fresh)
-            except Exception as exc:
-                if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                    raise
-            out = latest_per_product(merged.select(*COLUMNS)).withColumn("bucket", self._bucket())
-            out = out.checkpoint()
-            (out.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("bucket").parquet(self.path))
-        finally:
-            fresh.unpersist()
+        (latest_per_product(batch.select(*COLUMNS)).withColumn("batch_id", F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.path))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(STORED).parquet(self.path).select(*COLUMNS)
+        """The current table: one row per product."""
+        return latest_per_product(spark.read.schema(STORED).parquet(self.path))
 
 
 def start_latest_stock_stream(spark: SparkSession, inventory_dir: str, store_dir: str, checkpoint_dir: str,

@@ -57,3 +57,8 @@ def test_latest_stock_ignores_order_and_repeats(spark, data_root):
     want = {r.product_id: r.m for r in inv.groupBy("product_id").agg({"snapshot_date": "max"})
             .withColumnRenamed("max(snapshot_date)", "m").collect()}
     assert got == want
+    # A batch that runs again after a stop changes nothing.
+    before = sorted(map(str, store.read(spark).collect()))
+    store.apply_batch(spark.read.parquet(f"{root}/in/a"), 0)
+    store.apply_batch(spark.read.parquet(f"{root}/in/b"), 1)
+    assert sorted(map(str, store.read(spark).collect())) == before and len(before) == len(want)
