@@ -1,9 +1,10 @@
 """Near-duplicate groups: ProbMinHash signatures, banding and exact verification.
 
-A document is the set of its five-word shingles, each weighted by one plus the logarithm
-of its count. Every shingle sends a Poisson process of arrivals whose rate is its weight;
-each arrival falls into a random slot, and a slot keeps the shingle that arrived first.
-Two documents agree in a slot with the probability Jaccard similarity of their shingles.
+A document is the set of its five-word shingles. Every shingle sends a Poisson process of
+arrivals; each arrival falls into a random slot, and a slot keeps the shingle that arrived
+first. Two documents agree in a slot with a probability that is the Jaccard similarity of
+their sets. All shingles arrive at the same rate, however often they stand in a text, as the
+verification counts each once too: a line that one text repeats must not hide its likeness.
 A shingle stops as soon as its next arrival comes after the slowest slot, so long texts
 need little more than one arrival per shingle.
 
@@ -30,15 +31,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaar.llm.storage import stored, table
-from bazaar.llm.texts import column_bytes, mix, row_slices, word_grams, word_hashes, word_spans
+from bazaar.llm.texts import column_bytes, distinct, mix, row_slices, word_grams, word_hashes, word_spans
 from bazaar.session import ship_package
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
-SLOTS = 128
+SLOTS = 256
 # Each band reads its own random choice of slots. At a similarity of 0.8 a pair agrees in at
-# least one of 40 bands in all but about one of 1,000 cases; at 0.4 it seldom does.
-BANDS = 40
+# least one of 48 bands in all but about one of 1,000 cases; at 0.4 it seldom does.
+BANDS = 48
 BAND_SLOTS = 8
 BAND_CHOICE = np.stack([np.random.default_rng(b).permutation(SLOTS)[:BAND_SLOTS] for b in range(BANDS)])
 SLICE = 4 << 20
@@ -53,8 +54,8 @@ _HASH_BITS = np.uint64(48)
 _LOW = np.uint64(2**48 - 1)
 
 
-def shingles(buf: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct shingles of each row: row, 48-bit hash (sorted within a row) and count.
+def shingles(buf: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles of each row: row and 48-bit hash, sorted within a row.
 
     A text of one to four words is a single shingle.
     """
@@ -69,14 +70,11 @@ def shingles(buf: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarra
             whole, _ = word_grams(hashes[np.repeat(counts == k, counts)], np.full(len(few), k), k)
             grams, rows = np.append(grams, whole), np.append(rows, few)
     # Row number and hash share one 64-bit value, so one plain sort orders both.
-    values = np.sort((rows.astype(np.uint64) << _HASH_BITS) | (grams >> np.uint64(16)))
-    new = np.flatnonzero(np.diff(values, prepend=values[:1] ^ np.uint64(1)) != 0) if len(values) else np.zeros(0, int)
-    return ((values[new] >> _HASH_BITS).astype(np.int64), values[new] & _LOW,
-            np.diff(np.append(new, len(values))))
+    values = distinct((rows.astype(np.uint64) << _HASH_BITS) | (grams >> np.uint64(16)))
+    return (values >> _HASH_BITS).astype(np.int64), values & _LOW
 
 
-def signatures(rows: np.ndarray, hashes: np.ndarray, weights: np.ndarray, n_rows: int,
-               slots: int = SLOTS) -> np.ndarray:
+def signatures(rows: np.ndarray, hashes: np.ndarray, n_rows: int, slots: int = SLOTS) -> np.ndarray:
     """ProbMinHash signature of each row: for every slot, the shingle that arrives first.
 
     A slot holds the arrival time in the upper and the shingle in the lower half, so that a
@@ -88,13 +86,13 @@ def signatures(rows: np.ndarray, hashes: np.ndarray, weights: np.ndarray, n_rows
     while len(rows):
         state = mix(state + np.uint64(0x9E3779B97F4A7C15))
         draw = ((state >> np.uint64(40)).astype(np.float32) + np.float32(0.5)) * np.float32(2**-24)
-        time = time - np.log(draw) / weights
+        time = time - np.log(draw)
         slot = rows * slots + (state & np.uint64(0xFFFF)).astype(np.int64) % slots
         np.minimum.at(table_, slot, (time.view(np.uint32).astype(np.uint64) << np.uint64(32))
                       | (hashes & np.uint64(0xFFFFFFFF)))
         slowest = table_.reshape(n_rows, slots).max(axis=1) >> np.uint64(32)
         alive = np.flatnonzero(time.view(np.uint32) < slowest[rows])
-        rows, hashes, weights, time, state = rows[alive], hashes[alive], weights[alive], time[alive], state[alive]
+        rows, hashes, time, state = rows[alive], hashes[alive], time[alive], state[alive]
     return table_.reshape(n_rows, slots)
 
 
@@ -110,9 +108,9 @@ def fingerprints(docs: DataFrame) -> DataFrame:
             buf, starts = column_bytes(batch.column(1))
             for low, high in row_slices(starts, SLICE):
                 n = high - low
-                rows, hashes, counts = shingles(buf[starts[low]:starts[high]], starts[low:high + 1] - starts[low])
+                rows, hashes = shingles(buf[starts[low]:starts[high]], starts[low:high + 1] - starts[low])
                 first = np.searchsorted(rows, np.arange(n + 1))
-                slots = signatures(rows, hashes, (1 + np.log(counts)).astype(np.float32), n) & np.uint64(0xFFFFFFFF)
+                slots = signatures(rows, hashes, n) & np.uint64(0xFFFFFFFF)
                 place = np.arange(BAND_SLOTS, dtype=np.uint64) << np.uint64(32)
                 bands = np.add.reduce(mix(slots[:, BAND_CHOICE] + place), axis=2)
                 bands = mix(bands + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
@@ -139,7 +137,7 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
         for batch in batches:
             buf, starts = column_bytes(batch.column(1))
             for low, high in row_slices(starts, SLICE):
-                rows, hashes, _ = shingles(buf[starts[low]:starts[high]], starts[low:high + 1] - starts[low])
+                rows, hashes = shingles(buf[starts[low]:starts[high]], starts[low:high + 1] - starts[low])
                 first = np.searchsorted(rows, np.arange(high - low + 1))
                 short = (hashes >> np.uint64(16)).astype(np.uint32)
                 sets = [short[first[i]:first[i + 1]].tobytes() for i in range(high - low)]

@@ -92,6 +92,18 @@ def test_near_duplicates_within_one_large_group(spark):
     assert {r.doc_id: r.class_id for r in near_dedup.near_groups(frame).collect()} == dict(enumerate(root))
 
 
+def test_near_duplicates_that_differ_by_a_repeated_line(spark):
+    # Made-up pairs of 100 shared shingles and 20 more from a line that one text repeats 50 times.
+    rows = []
+    for i in range(40):
+        text = " ".join(f"t{i}w{k}" for k in range(104))
+        line = " ".join(f"t{i}x{k}" for k in range(16))
+        rows += [(2 * i, text), (2 * i + 1, " ".join([text, *[line] * 50]))]
+    frame = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = {r.doc_id: r.class_id for r in near_dedup.near_groups(frame).collect()}
+    assert got == {i: i // 2 * 2 for i in range(80)}
+
+
 def test_mixing(docs):
     rows = mixing.mix_shares(docs).collect()
     assert len(rows) == len(TEXTS) and all(r.taken <= 2 * r.size for r in rows)
