@@ -151,6 +151,29 @@ def test_url_rules_and_reputation(spark):
     assert (got[0].host, got[3].host, got[3].path, got[5].host) == ("a.example.net", "b.org", "", "")
 
 
+def test_license_notices_with_changed_words(spark):
+    # Made-up sentences around real license names.
+    cases = [
+        ("Licensed under the Creative Commons Attribution 4.0 International License.", "cc-by"),
+        ("Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", ""),
+        ("Licensed under the Apache Software License, Version 2.0", "apache-2"),
+        ("You may use it under the terms of the GNU General Public License as published by the Free Software "
+         "Foundation, either version 3 of the License, or any later version.", "gpl-3"),
+        ("You may use it under the terms of the GNU General Public License as published by the Free Software "
+         "Foundation, either version 2 of the License, or any later version.", ""),
+        ("Licensed under the GNU Lesser General Public License, version 3", ""),
+        ("Licensed under the GNU General Public License, version 3", "gpl-3"),
+        ("Released under an MIT License", "mit"),
+        ("redistribution in source and binary forms, with or without any modification, is permitted provided that the "
+         "following conditions are met", "bsd"),
+        ("the terms of the license", ""),
+    ]
+    frame = spark.createDataFrame([(i, "so it is " + t + " as said") for i, (t, _) in enumerate(cases)],
+                                  "doc_id bigint, text string")
+    got = {r.doc_id: r.labels for r in licenses.scan_licenses(frame).collect()}
+    assert got == {i: label for i, (_, label) in enumerate(cases)}
+
+
 def test_licenses(docs):
     got = {r.doc_id: r for r in licenses.scan_licenses(docs).collect() if r.doc_id}
     assert (got[8].base_labels, got[8].n_base, got[8].first_word) == ("mit", 1, 1)
