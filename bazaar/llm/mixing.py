@@ -5,7 +5,7 @@ The mix is a list of slots. Each slot belongs to a source, falls into an output
 at random - so every shard receives multinomial source counts, while the totals meet the
 targets - and names a block by its place in the source's pseudorandom permutation of block
 indexes. Joining slots and document pieces on (source, block) gives the mixed corpus as
-spans of documents.
+spans of documents, and cutting the texts at the spans gives its texts.
 
 A slot counts on through the permutation: after the last block the next pass begins, and
 the last slot of a source takes only the words that are left to reach its target.
@@ -127,7 +127,8 @@ def mix_sources(docs: DataFrame, seed: int = 0, block_words: int = BLOCK_WORDS,
     """The mix of ``docs`` as (documents, sources, spans).
 
     ``spans`` has one row for each piece of a document in the mix: shard, slot, place and
-    block, the document's row and doc_id, from_word (from 0) and n_words. ``documents`` has
+    block, slot_word (where in the slot the piece begins), the document's row and doc_id,
+    from_word (from 0) and n_words. ``documents`` has
     the size of every document, ``sources`` the size and target of every source. A null
     text has no words; documents without a source form one of their own; equal rows are
     separate documents. The same documents and seed give the same mix. ``row`` is a number
@@ -146,7 +147,8 @@ def mix_sources(docs: DataFrame, seed: int = 0, block_words: int = BLOCK_WORDS,
                       F.least(end - low, F.lit(block_words)).alias("piece_end")))
     spans = (pieces.join(slots_of(sources, block_words, seed).hint("merge"), ["place", "block"])
              .withColumn("n_words", F.least("piece_end", "slot_words") - F.col("piece_start")).where("n_words > 0")
-             .select("shard", "slot", "place", "block", "row", "doc_id", "from_word", "n_words"))
+             .select("shard", "slot", "place", "block", F.col("piece_start").alias("slot_word"), "row", "doc_id",
+                     "from_word", "n_words"))
     return documents, sources, spans
 
 
@@ -175,6 +177,33 @@ def add_mix_shares(docs: DataFrame, seed: int = 0) -> DataFrame:
     return numbered.join(shares, name).drop(name)
 
 
+def mixed_texts(docs: DataFrame, seed: int = 0) -> DataFrame:
+    """The mix itself: one row for each piece of a document, as often as the mix has it.
+
+    A row has the columns of ``docs``, with ``text`` cut to the piece, and shard, slot,
+    slot_word, from_word and n_words; existing columns of these names are replaced. A slot of
+    a source reads in the order of slot_word. White space after a word stays with it.
+    """
+    added = ["shard", "slot", "slot_word", "from_word", "n_words"]
+    docs = docs.drop(*added)
+    name = free_name(docs, "row")
+    numbered = stored(docs.withColumn(name, F.monotonically_increasing_id()), "numbered-documents")
+    _, _, spans = mix_sources(numbered, seed, row=F.col(name))
+    spans = spans.groupBy(F.col("row").alias(name)).agg(F.collect_list(F.struct(*added)).alias("mix_spans"))
+
+    def pieces(words: Column) -> Column:
+        text = lambda s: F.array_join(F.slice(words, (s["from_word"] + 1).cast("int"), s["n_words"].cast("int")), "")
+        return F.transform("mix_spans", lambda s: F.struct(text(s).alias("text"), *[s[c].alias(c) for c in added]))
+
+    # The outer list has one element, the document's words, so that they are split once for all spans.
+    words = F.regexp_extract_all("text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
+    cut = F.explode(F.flatten(F.transform(F.array(words), pieces))).alias("mix_piece")
+    others = [c for c in docs.columns if c != "text"]
+    return (numbered.join(spans, name).select(*others, cut)
+            .select(*[F.col("mix_piece.text").alias(c) if c == "text" else c for c in docs.columns],
+                    *[f"mix_piece.{c}" for c in added]))
+
+
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share that each document of a data folder has in the mix of its sources."""
     return mix_shares(table(spark, data_dir, "documents")).drop("row")

@@ -33,8 +33,8 @@ def keep_unleaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All remaining documents with the number of words each gives to the mix of sources."""
-    return mixing.add_mix_shares(docs)
+    """The mix of sources: pieces of the remaining documents by shard and slot, repeats included."""
+    return mixing.mixed_texts(docs)
 
 
 STAGES = [

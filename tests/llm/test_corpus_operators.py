@@ -115,6 +115,17 @@ def test_mixing(docs):
     assert set(mixing.add_mix_shares(docs).columns) == {*docs.columns, "source_size", "target", "taken"}
 
 
+def test_mixed_texts_hold_the_target_words_of_each_source(docs):
+    shares = mixing.mix_shares(docs).collect()
+    got = mixing.mixed_texts(docs).collect()
+    for source in {r.source for r in shares if r.size}:
+        target = next(r.target for r in shares if r.source == source)
+        assert abs(sum(len(r.text.split()) for r in got if r.source == source) - target) < 1
+    texts = {" ".join((t or "").split()) for _, t in TEXTS}
+    assert all(len(r.text.split()) == r.n_words and any(" ".join(r.text.split()) in t for t in texts) for r in got)
+    assert len({(r.source, r.slot, r.slot_word) for r in got}) == len(got)
+
+
 def test_targets_share_the_excess(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), ("c", 100), (None, 50)], "source string, source_size bigint")
     got = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
