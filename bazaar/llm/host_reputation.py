@@ -110,8 +110,11 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, most_bad: float = MOST_BAD
 
 
 def page_outcomes(pages: DataFrame, labels: DataFrame) -> DataFrame:
-    """host and bad for pages whose last number in the path names a labelled document."""
-    number = F.expr("try_cast(regexp_extract(path, '([0-9]+)[^0-9/]*$', 1) AS bigint)")
+    """host and bad for pages whose last path segment ends with the number of a labelled document.
+
+    A closing slash does not count as a segment of its own.
+    """
+    number = F.expr("try_cast(regexp_extract(path, '([0-9]+)[^0-9/]*/?$', 1) AS bigint)")
     named = (pages.select(host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
              .select("host", number.alias("doc_id")).where("doc_id IS NOT NULL"))
     judged = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"))

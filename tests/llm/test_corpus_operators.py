@@ -162,6 +162,14 @@ def test_url_rules_and_reputation(spark):
     assert (got[0].host, got[3].host, got[3].path, got[5].host) == ("a.example.net", "b.org", "", "")
 
 
+def test_labels_of_pages_whose_urls_end_in_a_slash(spark):
+    pages = spark.createDataFrame([(1, "http://a.org/en/1/"), (2, "http://a.org/en/p-2.html"), (3, "http://a.org/3/en/")],
+                                  "page_id bigint, url string")
+    labels = spark.createDataFrame([(1, 0), (2, 1), (3, 1)], "doc_id bigint, quality int")
+    assert counted(map(tuple, host_reputation.page_outcomes(pages, labels).collect())) == [
+        "('a.org', 0)", "('a.org', 1)"]
+
+
 def test_license_notices_with_changed_words(spark):
     # Made-up sentences around real license names.
     cases = [
