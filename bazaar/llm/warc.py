@@ -1,6 +1,7 @@
 """Web archives (WARC 1.1) as a Spark data source.
 
-``spark.read.format("warc")`` plans one partition per archive file. Comparisons of the
+``spark.read.format("warc")`` plans one partition per archive file and returns records of all
+types; a filter on ``record_type`` chooses among them. Comparisons of the
 record type, or of any header column, with constants are pushed down: the reader parses a
 record's headers first and, unless the record passes and its payload is asked for, jumps
 over the payload without decoding it. Each record is its own gzip member that names its
@@ -202,12 +203,11 @@ class WarcReader(DataSourceReader):
             size, at, rows, held = file.size(), 0, [], 0
             while at < size:
                 record = Record(file, at)
-                if record.headers.get("warc-type") in ("response", "revisit", "resource"):
-                    row = header_row(record)
-                    if all(row[i] in values for i, values in self._wanted):
-                        payload = record.payload() if self._payload and row[2] != "revisit" else None
-                        rows.append((*row, payload))
-                        held += len(payload or b"") + 200
+                row = header_row(record)
+                if all(row[i] in values for i, values in self._wanted):
+                    payload = record.payload() if self._payload and row[2] != "revisit" else None
+                    rows.append((*row, payload))
+                    held += len(payload or b"") + 200
                 at = record.end()
                 if held > 8 << 20 or at >= size and rows:
                     columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)]

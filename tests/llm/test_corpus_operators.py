@@ -226,6 +226,24 @@ def test_archive_round_trip(spark, tmp_path):
     assert read.where("record_type = 'revisit'").count() == 1
 
 
+def test_archives_of_other_writers_return_all_record_types(spark, tmp_path):
+    # A made-up archive with one record of each type.
+    kinds = ["warcinfo", "request", "response", "metadata", "conversion"]
+    data = b""
+    for i, kind in enumerate(kinds):
+        http = kind in ("request", "response")
+        block = (b"GET / HTTP/1.1\r\nHost: a\r\n\r\n" if http else b"") + f"text {i}".encode()
+        data += (f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:x:{i}>\r\nContent-Type: "
+                 f"{'application/http' if http else 'text/plain'}\r\nContent-Length: {len(block)}\r\n\r\n").encode()
+        data += block + b"\r\n\r\n"
+    (tmp_path / "a.warc").write_bytes(data)
+    warc.register(spark)
+    read = spark.read.format("warc").option("path", str(tmp_path)).load()
+    assert [(r.page_id, r.record_type, bytes(r.payload)) for r in read.orderBy("page_id").collect()] == [
+        (i, kind, f"text {i}".encode()) for i, kind in enumerate(kinds)]
+    assert [r.page_id for r in read.where("record_type = 'conversion'").collect()] == [4]
+
+
 def test_quality_on_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
