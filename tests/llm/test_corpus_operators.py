@@ -61,6 +61,25 @@ def test_token_counts_match_the_library(docs):
     assert count(text[:cut].decode()) <= 100 < count(text[:after].decode())
 
 
+def test_any_token_budget_from_the_stored_prefixes(spark):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_counts.VOCABULARY)
+    library = Tokenizer.from_file(path)
+    count = lambda b: len(library.encode(b.decode(), add_special_tokens=False).ids)
+    rng = random.Random(5)
+    # Made-up texts: Chinese without white space, encoded data after a few words, and plain words.
+    texts = ["".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(900)),
+             "some data: " + "".join(rng.choice("abcdefXYZ0189+/") for _ in range(3000)), PLAIN]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    stored = token_counts.count_tokens(frame, path, limit=200)
+    for r in stored.select("*", *[token_counts.cut_at(n).alias(f"at_{n}") for n in (50, 333)]).collect():
+        text = texts[r.doc_id].encode()
+        assert [count(text[:n]) for n in r.prefix_bytes[::37]] == r.prefix_tokens[::37]
+        for limit, cut in ((200, r.cut_bytes), (50, r.at_50), (333, r.at_333)):
+            assert limit - 8 < count(text[:cut]) <= limit
+
+
 def test_near_duplicates(docs):
     sets = {i: {tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} for i, t in TEXTS if i and (w := words(t))}
     root = {i: i for i, _ in TEXTS if i}
