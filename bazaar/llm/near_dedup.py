@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.llm.storage import stored, table
+from bazaar.llm.storage import free_name, stored, table
 from bazaar.llm.texts import column_bytes, distinct, mix, row_slices, word_grams, word_hashes, word_spans
 from bazaar.session import ship_package
 
@@ -291,9 +291,17 @@ def near_groups(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """``docs`` with the smallest doc_id of each group of near duplicates, all columns unchanged."""
-    dropped = near_groups(docs, threshold).where("doc_id <> class_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with the smallest doc_id of each group of near duplicates, all columns unchanged.
+
+    Rows that share a doc_id are separate documents here. Rows without one all stay.
+    """
+    name = free_name(docs, "row")
+    # Numbered in the order of their ids, so that the smallest number has the smallest id.
+    numbered = stored(docs.orderBy("doc_id", F.xxhash64("text")).withColumn(name, F.monotonically_increasing_id()),
+                      "numbered-documents")
+    rows = numbered.where("doc_id IS NOT NULL").select(F.col(name).alias("doc_id"), "text")
+    dropped = near_groups(rows, threshold).where("doc_id <> class_id").select(F.col("doc_id").alias(name))
+    return numbered.join(dropped, name, "left_anti").select(docs.columns)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -123,6 +123,13 @@ def test_near_duplicates_that_differ_by_a_repeated_line(spark):
     assert got == {i: i // 2 * 2 for i in range(80)}
 
 
+def test_near_copies_are_dropped_by_row(spark):
+    other = " ".join(f"other{i}" for i in range(50))
+    rows = [(2, PLAIN.replace("word60", "other")), (2, other), (1, PLAIN), (None, PLAIN)]
+    kept = near_dedup.drop_near_copies(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert counted(map(tuple, kept.collect())) == counted([(2, other), (1, PLAIN), (None, PLAIN)])
+
+
 def test_mixing(docs):
     rows = mixing.mix_shares(docs).collect()
     assert len(rows) == len(TEXTS) and all(r.taken <= 2 * r.size for r in rows)
