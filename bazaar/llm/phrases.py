@@ -14,16 +14,26 @@ when phrases that only occur inside longer ones are dropped.
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bazaar.llm.storage import stored, table
+from bazaar.session import ship_package
 
 LONGEST = 4
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # A word: anything but blanks and the marks and line ends that close a piece.
-WORD = r"[^ \t.,;:!?\n-\r]++"
-GRAM_AT_WORD = rf"(?=({WORD}(?: {WORD}){{0,{LONGEST - 1}}})){WORD}"
+WORD = r"[^ .,;:!?\n-\r]++"
+GRAM_AT_WORD = re.compile(rf"(?=({WORD}(?: {WORD}){{0,{LONGEST - 1}}})){WORD}")
+BLANKS = re.compile("[ \t]+")
+# Phrases that a task counts before it passes them on, and the length from which a text is read word by word.
+HELD_PHRASES = 400_000
+LONG_TEXT = 1 << 20
 
 
 def _first(phrase: str | Column, words: int) -> Column:
@@ -34,6 +44,29 @@ def _last(phrase: str | Column, words: int) -> Column:
     return F.substring_index(phrase, " ", -words)
 
 
+def _longest_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Partial counts of the longest phrase at each word, in sorted runs, which compress well."""
+    counts: dict[str, Counter] = {}
+
+    def flush():
+        for lang, found in counts.items():
+            phrases = sorted(found)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang] * len(phrases)), pa.array(phrases), pa.array([found[p] for p in phrases], pa.int64())],
+                names=["lang", "phrase", "n"])
+        counts.clear()
+
+    for batch in batches:
+        for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
+            # Bytes lower-case A-Z alone.
+            low = BLANKS.sub(" ", text.as_py().encode().lower().decode())
+            found = counts.setdefault(lang, Counter())
+            found.update(GRAM_AT_WORD.findall(low) if len(low) < LONG_TEXT else (m[1] for m in GRAM_AT_WORD.finditer(low)))
+            if sum(map(len, counts.values())) > HELD_PHRASES:
+                yield from flush()
+    yield from flush()
+
+
 def phrase_counts(docs: DataFrame, min_count: int = 30, text: str = "text", lang: str = "lang") -> DataFrame:
     """Occurrences of phrases of one to four words per language: (lang, phrase, words, n).
 
@@ -41,17 +74,32 @@ def phrase_counts(docs: DataFrame, min_count: int = 30, text: str = "text", lang
     0 words and no phrase for the number of all words. A null text counts as empty, a null
     language as ``und``.
     """
-    clean = F.regexp_replace(F.translate(F.coalesce(F.col(text), F.lit("")), UPPER, UPPER.lower()), "[ \t]+", " ")
-    level = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"),
-                        F.explode(F.regexp_extract_all(clean, F.lit(GRAM_AT_WORD), F.lit(1))).alias("phrase"),
-                        F.lit(1).cast("bigint").alias("n"))
-    found = None
-    for words in range(LONGEST, 0, -1):
-        # Edges and nodes fold into their first words; shorter phrases are ends of pieces and stay.
-        level = level.groupBy("lang", _first("phrase", words).alias("phrase")).agg(F.sum("n").alias("n"))
+    ship_package(docs.sparkSession)
+    longest = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.col(text).alias("text")) \
+        .where(F.col("text").isNotNull()).mapInArrow(_longest_phrases, "lang string, phrase string, n bigint")
+    # Edges lie with the node they leave, so one shuffle serves the counts of both. A node has at
+    # most as many frequent edges as there are frequent words.
+    node = _first("phrase", LONGEST - 1)
+    end = F.substring("phrase", F.length(node) + 2, F.length("phrase"))
+    edge = F.when((F.col("end") != "") & (F.col("n") >= min_count), F.struct("end", "n"))
+    nodes = stored(longest.select("lang", node.alias("node"), end.alias("end"), "n").repartition("lang", "node")
+                   .groupBy("lang", "node", "end").agg(F.sum("n").alias("n"))
+                   .groupBy("lang", F.col("node").alias("phrase")).agg(F.sum("n").alias("n"), F.collect_list(edge).alias("edges")),
+                   "phrase-nodes")
+    found = nodes.where(F.size("edges") > 0).select("lang", "phrase", F.explode("edges").alias("e")) \
+        .select("lang", F.concat_ws(" ", "phrase", "e.end").alias("phrase"), F.lit(LONGEST).alias("words"), "e.n")
+    # Declared free of nulls, since checks for them would tell apart what the levels below share.
+    level = nodes.select(F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce("phrase", F.lit("")).alias("phrase"),
+                         F.coalesce("n", F.lit(0)).alias("n"))
+    for words in range(LONGEST - 1, 0, -1):
+        # Nodes fold into their first words; shorter phrases are ends of pieces and stay.
+        if words < LONGEST - 1:
+            level = level.groupBy("lang", _first("phrase", words).alias("phrase")).agg(F.sum("n").alias("n"))
         full = F.lit(True) if words == 1 else _first("phrase", words - 1) != F.col("phrase")
-        part = level.where(full & (F.col("n") >= min_count)).select("lang", "phrase", F.lit(words).alias("words"), "n")
-        found = part if found is None else found.unionByName(part)
+        # One product rather than two conditions: one on the phrase alone would move below the
+        # shuffle, which the levels then could not share.
+        found = found.unionByName(level.where(F.col("n") * full.cast("int") >= min_count)
+                                  .select("lang", "phrase", F.lit(words).alias("words"), "n"))
     total = level.groupBy("lang").agg(F.sum("n").alias("n"))
     return found.unionByName(total.select("lang", F.lit(None).cast("string").alias("phrase"),
                                           F.lit(0).alias("words"), "n"))
