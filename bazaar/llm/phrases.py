@@ -5,7 +5,8 @@ three words; an edge is a phrase of four words and joins the nodes that it begin
 with, weighted by its occurrences. Only the longest phrase that starts at each word is ever
 counted: an edge, or near the end of a piece the one to three words that are left. The count
 of a shorter phrase follows from the graph, as the flow out of its node plus the pieces that
-end with it, so every word of the corpus is shuffled once, after partial counting.
+end with it. Word pairs are counted first, by hash, so that the graph leaves out edges over rare
+pairs, which no frequent phrase can hold.
 
 Runs of edges without branches, through which every occurrence passes whole, are compacted
 into paths. A path is a fixed phrase of any length, and stands for all shorter phrases in it
@@ -16,24 +17,31 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bazaar.llm.storage import stored, table
+from bazaar.llm.texts import column_bytes, mix, row_slices, word_hashes, word_spans
 from bazaar.session import ship_package
 
 LONGEST = 4
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-# A word: anything but blanks and the marks and line ends that close a piece.
-WORD = r"[^ .,;:!?\n-\r]++"
-GRAM_AT_WORD = re.compile(rf"(?=({WORD}(?: {WORD}){{0,{LONGEST - 1}}})){WORD}")
-BLANKS = re.compile("[ \t]+")
-# Phrases that a task counts before it passes them on, and the length from which a text is read word by word.
+BLANKS = re.compile(b"[ \t]+")
+# Marks and line ends that close a piece; words are all bytes but these and blanks.
+CLOSES = np.zeros(256, bool)
+CLOSES[list(b".,;:!?\n\x0b\x0c\r")] = True
+IN_WORD = ~CLOSES
+IN_WORD[list(b" \t")] = False
+# Phrases and word pairs that a task counts before it passes them on.
 HELD_PHRASES = 400_000
-LONG_TEXT = 1 << 20
+HELD_PAIRS = 4_000_000
+# Size of the bit table of frequent pairs. It is the same for any corpus; in a table that fills up,
+# more rare pairs look frequent and are counted in vain.
+PAIR_BITS = 1 << 26
 
 
 def _first(phrase: str | Column, words: int) -> Column:
@@ -44,27 +52,85 @@ def _last(phrase: str | Column, words: int) -> Column:
     return F.substring_index(phrase, " ", -words)
 
 
-def _longest_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Partial counts of the longest phrase at each word, in sorted runs, which compress well."""
-    counts: dict[str, Counter] = {}
+def _pairs(buf: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Begin, end, row and pair hash of each word; the hash is 0 at the last word of a piece."""
+    begin, end, counts = word_spans(buf, starts, IN_WORD)
+    row = np.repeat(np.arange(len(counts)), counts)
+    pair = np.zeros(len(begin), np.uint64)
+    if len(begin) > 1:
+        closed = np.concatenate([[0], np.cumsum(CLOSES[buf])])
+        together = (row[1:] == row[:-1]) & (closed[begin[1:]] == closed[end[:-1]])
+        h = word_hashes(buf, begin, end)
+        pair[:-1] = np.where(together, mix(h[:-1] * np.uint64(3) + h[1:]) | np.uint64(1), np.uint64(0))
+    return begin, end, row, pair
+
+
+def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
 
     def flush():
-        for lang, found in counts.items():
-            phrases = sorted(found)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(phrases)), pa.array(phrases), pa.array([found[p] for p in phrases], pa.int64())],
-                names=["lang", "phrase", "n"])
-        counts.clear()
+        pairs = np.sort(np.concatenate(held))
+        first = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1]]))
+        return pa.RecordBatch.from_arrays([pa.array(pairs[first].view(np.int64)),
+                                           pa.array(np.diff(np.append(first, len(pairs))))], names=["pair", "n"])
 
     for batch in batches:
-        for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
-            # Bytes lower-case A-Z alone.
-            low = BLANKS.sub(" ", text.as_py().encode().lower().decode())
-            found = counts.setdefault(lang, Counter())
-            found.update(GRAM_AT_WORD.findall(low) if len(low) < LONG_TEXT else (m[1] for m in GRAM_AT_WORD.finditer(low)))
+        buf, starts = column_bytes(batch.column("text"))
+        for a, b in row_slices(starts):
+            pair = _pairs(buf[starts[a]:starts[b]], starts[a:b + 1] - starts[a])[3]
+            held.append(pair[pair > 0])
+            size += len(held[-1])
+            if size > HELD_PAIRS:
+                yield flush()
+                held, size = [], 0
+    if size:
+        yield flush()
+
+
+def _frequent_pairs(texts: DataFrame, min_count: int) -> np.ndarray:
+    """Bit table with a bit for each pair of words that stands together ``min_count`` times, and maybe others."""
+    place = F.shiftrightunsigned("pair", 1) % PAIR_BITS
+    rows = texts.select("text").mapInArrow(_pair_counts, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")) \
+        .where(F.col("n") >= min_count).select(F.shiftright(place, 3).cast("int").alias("byte"), (place % 8).alias("bit")) \
+        .groupBy("byte").agg(F.bit_or(F.expr("cast(shiftleft(1, cast(bit as int)) as smallint)")).alias("bits")).toArrow()
+    bits = np.zeros(PAIR_BITS // 8, np.uint8)
+    bits[rows["byte"].to_numpy()] = rows["bits"].to_numpy()
+    return bits
+
+
+def _phrase_counter(bits: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Partial counts of the longest phrase at each word that has only frequent pairs."""
+    def longest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: dict[str, Counter] = {}
+
+        def flush():
+            for lang, found in counts.items():
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang] * len(found), pa.string()), pa.array(list(found), pa.binary()).cast(pa.string()),
+                     pa.array(list(found.values()), pa.int64())], names=["lang", "phrase", "n"])
+            counts.clear()
+
+        for batch in batches:
+            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
+                # Bytes lower-case A-Z alone.
+                low = BLANKS.sub(b" ", text.as_py().encode().lower())
+                begin, end, _, pair = _pairs(np.frombuffer(low, np.uint8), np.array([0, len(low)]))
+                place = (pair >> np.uint64(1)) % np.uint64(PAIR_BITS)
+                on = np.append((pair > 0) & (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 > 0),
+                               np.zeros(LONGEST, bool))
+                more, unbroken = np.zeros(len(begin), np.int64), np.ones(len(begin), bool)
+                for words in range(LONGEST - 1):
+                    unbroken &= on[words:words + len(begin)]
+                    more += unbroken
+                found = counts.setdefault(lang, Counter())
+                for at in range(0, len(begin), HELD_PHRASES):
+                    part = slice(at, at + HELD_PHRASES)
+                    last = end[np.arange(len(begin))[part] + more[part]]
+                    found.update([low[b:e] for b, e in zip(begin[part].tolist(), last.tolist())])
             if sum(map(len, counts.values())) > HELD_PHRASES:
                 yield from flush()
-    yield from flush()
+        yield from flush()
+    return longest
 
 
 def phrase_counts(docs: DataFrame, min_count: int = 30, text: str = "text", lang: str = "lang") -> DataFrame:
@@ -73,33 +139,27 @@ def phrase_counts(docs: DataFrame, min_count: int = 30, text: str = "text", lang
     Holds each phrase that occurs ``min_count`` times or more, and per language a row with
     0 words and no phrase for the number of all words. A null text counts as empty, a null
     language as ``und``.
+
+    No frequent phrase holds a rare pair of words, so pieces also end between the words of one.
     """
     ship_package(docs.sparkSession)
-    longest = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.col(text).alias("text")) \
-        .where(F.col("text").isNotNull()).mapInArrow(_longest_phrases, "lang string, phrase string, n bigint")
-    # Edges lie with the node they leave, so one shuffle serves the counts of both. A node has at
-    # most as many frequent edges as there are frequent words.
-    node = _first("phrase", LONGEST - 1)
-    end = F.substring("phrase", F.length(node) + 2, F.length("phrase"))
-    edge = F.when((F.col("end") != "") & (F.col("n") >= min_count), F.struct("end", "n"))
-    nodes = stored(longest.select("lang", node.alias("node"), end.alias("end"), "n").repartition("lang", "node")
-                   .groupBy("lang", "node", "end").agg(F.sum("n").alias("n"))
-                   .groupBy("lang", F.col("node").alias("phrase")).agg(F.sum("n").alias("n"), F.collect_list(edge).alias("edges")),
-                   "phrase-nodes")
-    found = nodes.where(F.size("edges") > 0).select("lang", "phrase", F.explode("edges").alias("e")) \
-        .select("lang", F.concat_ws(" ", "phrase", "e.end").alias("phrase"), F.lit(LONGEST).alias("words"), "e.n")
+    texts = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.col(text).alias("text")) \
+        .where(F.col("text").isNotNull())
+    longest = texts.mapInArrow(_phrase_counter(_frequent_pairs(texts, min_count)), "lang string, phrase string, n bigint")
     # Declared free of nulls, since checks for them would tell apart what the levels below share.
-    level = nodes.select(F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce("phrase", F.lit("")).alias("phrase"),
-                         F.coalesce("n", F.lit(0)).alias("n"))
-    for words in range(LONGEST - 1, 0, -1):
-        # Nodes fold into their first words; shorter phrases are ends of pieces and stay.
-        if words < LONGEST - 1:
+    level = stored(longest.groupBy("lang", "phrase").agg(F.sum("n").alias("n")), "longest-phrases").select(
+        F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce("phrase", F.lit("")).alias("phrase"),
+        F.coalesce("n", F.lit(0)).alias("n"))
+    found = None
+    for words in range(LONGEST, 0, -1):
+        # Edges and nodes fold into their first words; shorter phrases are ends of pieces and stay.
+        if words < LONGEST:
             level = level.groupBy("lang", _first("phrase", words).alias("phrase")).agg(F.sum("n").alias("n"))
         full = F.lit(True) if words == 1 else _first("phrase", words - 1) != F.col("phrase")
         # One product rather than two conditions: one on the phrase alone would move below the
         # shuffle, which the levels then could not share.
-        found = found.unionByName(level.where(F.col("n") * full.cast("int") >= min_count)
-                                  .select("lang", "phrase", F.lit(words).alias("words"), "n"))
+        part = level.where(F.col("n") * full.cast("int") >= min_count).select("lang", "phrase", F.lit(words).alias("words"), "n")
+        found = part if found is None else found.unionByName(part)
     total = level.groupBy("lang").agg(F.sum("n").alias("n"))
     return found.unionByName(total.select("lang", F.lit(None).cast("string").alias("phrase"),
                                           F.lit(0).alias("words"), "n"))

@@ -80,9 +80,10 @@ def powers(base: int, n: int) -> np.ndarray:
     return _powers[base][:n]
 
 
-def word_spans(buf: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Begin and end byte of each word, and the number of words of each row."""
-    inside = WORD_BYTE[buf]
+def word_spans(buf: np.ndarray, starts: np.ndarray,
+               word_byte: np.ndarray = WORD_BYTE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Begin and end byte of each run of ``word_byte`` bytes, and the number of these words in each row."""
+    inside = word_byte[buf]
     edges = starts[(starts > 0) & (starts < len(buf))]
     opens = inside.copy()
     opens[1:] &= ~inside[:-1]
