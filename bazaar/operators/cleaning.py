@@ -17,7 +17,7 @@ ORDER_STATUSES = ("created", "paid", "shipped", "delivered", "returned", "cancel
 
 # Alternative names the daily sales exports use for the date and revenue columns.
 COLUMN_ALIASES = {"date": "Date", "order_date": "Date", "revenue": "Revenue", "daily_revenue": "Revenue",
-                  "cogs": "COGS"}
+                  "net_revenue": "Revenue", "cogs": "COGS"}
 
 
 def normalize_columns(df: DataFrame, aliases: Mapping[str, str] = COLUMN_ALIASES,
@@ -35,6 +35,11 @@ def normalize_columns(df: DataFrame, aliases: Mapping[str, str] = COLUMN_ALIASES
     return out.withColumnsRenamed(renames)
 
 
+def daily_export(df: DataFrame) -> DataFrame:
+    """A daily sales export in the standard form: Date, Revenue, and the year and month of the date."""
+    return normalize_columns(df).select("Date", "Revenue", F.year("Date").alias("year"), F.month("Date").alias("month"))
+
+
 def ordered_category(df: DataFrame, col: str, levels: Sequence[str], rank_col: str | None = None) -> DataFrame:
     """1-based rank of ``col`` in ``levels``; values outside the levels become null in both columns."""
     rank = F.array_position(F.array(*[F.lit(v) for v in levels]), F.col(col)).cast("int")
@@ -85,20 +90,38 @@ def inventory_rollup(inv: DataFrame) -> DataFrame:
         F.sum("overstock_flag").cast("bigint").alias("overstock_months"))
 
 
-# Defaults for master-table columns that analyses want filled: promotion ids, texts and numbers,
-# delivery figures and geography or demographics. Dates stay null.
-IMPUTE_DEFAULTS = {
-    "promo_id": "No Promo", "promo_id_2": "No Promo", "promo_type": "None", "promo_name": "None",
-    "applicable_category": "All", "discount_value": 0.0, "min_order_value": 0.0, "duration_days": 0,
-    "days_to_deliver": 0, "shipping_fee": 0.0, "region": "Unknown", "district": "Unknown", "city": "Unknown",
-    "gender": "Unknown", "age_group": "Unknown", "acquisition_channel": "Unknown",
+# What the shop shows where a line has no such promotion, delivery, place or customer detail.
+# Dates stay null.
+PROMOTION_DEFAULTS = {
+    "promo_name": "None", "promo_type": "None", "discount_value": 0.0, "applicable_category": "All",
+    "promo_channel": "None", "stackable_flag": 0, "min_order_value": 0.0, "duration_days": 0,
+}
+MASTER_DEFAULTS = {
+    "promo_id": "No Promo", **{f"{c}_p1": v for c, v in PROMOTION_DEFAULTS.items()},
+    "promo_id_2": "No Promo", **{f"{c}_p2": v for c, v in PROMOTION_DEFAULTS.items()},
+    "zip": "Unknown", "geo_city": "Unknown", "region": "Unknown", "district": "Unknown", "gender": "Unknown",
+    "age_group": "Unknown", "acquisition_channel": "Unknown", "days_to_deliver": 0, "shipping_fee": 0.0,
 }
+MASTER_FACTS = ("order_id", "product_id", "quantity", "unit_price", "order_date", "customer_id", "status", "category",
+                "segment", "size", "returned_units", "list_revenue", "discount", "revenue", "cogs_line", "gross_profit",
+                "refund", "net_revenue", "net_profit", "is_returned")
 
 
-def impute_defaults(df: DataFrame, defaults: Mapping[str, object] = IMPUTE_DEFAULTS) -> DataFrame:
-    """Fill the listed columns that are present with their default."""
-    present = {c: v for c, v in defaults.items() if c in df.columns}
-    return df.fillna(present) if present else df
+def impute_master_defaults(master: DataFrame, promotions: DataFrame) -> DataFrame:
+    """The master table with the terms of both promotions of each line and no gaps but dates.
+
+    ``master`` is the full master table with its extra columns. Facts of the line stay as they
+    are; a promotion id that ``promotions`` lacks stays too, with default terms.
+    """
+    terms = promotions.withColumn("duration_days", F.datediff("end_date", "start_date"))
+    out = master.withColumn("zip", F.col("zip").cast("string")).withColumnRenamed("city", "geo_city").drop("promo_type")
+    for i, promo in ((1, "promo_id"), (2, "promo_id_2")):
+        # A fixed, small table.
+        out = out.join(F.broadcast(terms.select(F.col("promo_id").alias(promo),
+                                                *[F.col(c).alias(f"{c}_p{i}") for c in PROMOTION_DEFAULTS])), promo, "left")
+    filled = [c for c in MASTER_DEFAULTS if c not in ("days_to_deliver", "shipping_fee")]
+    return out.fillna(MASTER_DEFAULTS).select(
+        *MASTER_FACTS, *filled, "ship_date", "delivery_date", "days_to_deliver", "shipping_fee")
 
 
 def interaction_features(df: DataFrame, date: str = "order_date") -> DataFrame:
@@ -162,3 +185,37 @@ SELECT p.column_name, coalesce(p.levels[p.level_rank], '(none)') AS level, p.lev
         AND r.level_rank IS NOT DISTINCT FROM p.level_rank) AS row_count
 FROM places p
 """
+
+IMPUTE_MASTER_DEFAULTS_SQL = """
+WITH terms AS (SELECT *, end_date - start_date AS duration_days FROM promotions),
+returned AS (SELECT order_id, product_id, sum(refund_amount) AS refund, sum(return_quantity)::bigint AS units
+             FROM product_returns GROUP BY 1, 2)
+SELECT i.order_id, i.product_id, quantity, unit_price, order_date, o.customer_id, lower(trim(order_status)) AS status,
+       p.category, segment, size, coalesce(r.units, 0) AS returned_units, quantity * unit_price AS list_revenue,
+       coalesce(discount_amount, 0) AS discount, list_revenue - discount AS revenue, quantity * cogs AS cogs_line,
+       list_revenue - discount - quantity * cogs AS gross_profit, coalesce(r.refund, 0) AS refund,
+       CASE WHEN list_revenue - discount - coalesce(r.refund, 0) < 0 THEN 0
+            ELSE list_revenue - discount - coalesce(r.refund, 0) END AS net_revenue,
+       list_revenue - discount - quantity * cogs - coalesce(r.refund, 0) AS net_profit,
+       coalesce(r.refund, 0) > 0 AS is_returned,
+       coalesce(i.promo_id, 'No Promo') AS promo_id,
+       coalesce(a.promo_name, 'None') AS promo_name_p1, coalesce(a.promo_type, 'None') AS promo_type_p1,
+       coalesce(a.discount_value, 0) AS discount_value_p1, coalesce(a.applicable_category, 'All') AS applicable_category_p1,
+       coalesce(a.promo_channel, 'None') AS promo_channel_p1, coalesce(a.stackable_flag, 0) AS stackable_flag_p1,
+       coalesce(a.min_order_value, 0) AS min_order_value_p1, coalesce(a.duration_days, 0)::int AS duration_days_p1,
+       coalesce(i.promo_id_2, 'No Promo') AS promo_id_2,
+       coalesce(b.promo_name, 'None') AS promo_name_p2, coalesce(b.promo_type, 'None') AS promo_type_p2,
+       coalesce(b.discount_value, 0) AS discount_value_p2, coalesce(b.applicable_category, 'All') AS applicable_category_p2,
+       coalesce(b.promo_channel, 'None') AS promo_channel_p2, coalesce(b.stackable_flag, 0) AS stackable_flag_p2,
+       coalesce(b.min_order_value, 0) AS min_order_value_p2, coalesce(b.duration_days, 0)::int AS duration_days_p2,
+       coalesce(o.zip::varchar, 'Unknown') AS zip, coalesce(z.city, 'Unknown') AS geo_city,
+       coalesce(region, 'Unknown') AS region, coalesce(district, 'Unknown') AS district, coalesce(gender, 'Unknown') AS gender,
+       coalesce(age_group, 'Unknown') AS age_group, coalesce(acquisition_channel, 'Unknown') AS acquisition_channel,
+       ship_date, delivery_date, coalesce(delivery_date - ship_date, 0)::int AS days_to_deliver,
+       coalesce(shipping_fee, 0) AS shipping_fee
+FROM order_items i LEFT JOIN shop_orders o ON o.order_id = i.order_id LEFT JOIN products p ON p.product_id = i.product_id
+     LEFT JOIN customers c ON c.customer_id = o.customer_id LEFT JOIN zip_areas z ON z.zip = o.zip
+     LEFT JOIN shipments s ON s.order_id = i.order_id LEFT JOIN terms a ON a.promo_id = i.promo_id
+     LEFT JOIN terms b ON b.promo_id = i.promo_id_2
+     LEFT JOIN returned r ON r.order_id = i.order_id AND r.product_id = i.product_id
+"""

@@ -69,7 +69,7 @@ def order_keyed_lookups(t: Mapping[str, DataFrame], parts: Iterable[str]) -> lis
     out = []
     if "shipment" in parts:
         out.append(t["shipments"].select(
-            "order_id", "ship_date", "delivery_date",
+            "order_id", "ship_date", "delivery_date", "shipping_fee",
             F.datediff("delivery_date", "ship_date").alias("days_to_deliver")))
     if "returns" in parts:
         out.append(returns_per_line_key(t["product_returns"])
@@ -134,7 +134,7 @@ def master_table(t: Mapping[str, DataFrame], parts: Iterable[str] = ALL_PARTS,
     lines = line_financials(lines)
     wanted = [c for c in MASTER_COLUMNS if c in lines.columns]
     if keep_extra:
-        extra = [c for c in ("zip", "city", "ship_date", "delivery_date", "cogs", "price",
+        extra = [c for c in ("zip", "city", "ship_date", "delivery_date", "shipping_fee", "cogs", "price",
                              "promo_id_2", "discount_amount", "payment_method")
                  if c in lines.columns]
         wanted += extra

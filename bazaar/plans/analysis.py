@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bazaar.operators import adhoc as AH
 from bazaar.operators import approx as AP
+from bazaar.operators import baskets as BA
 from bazaar.operators import business as B
+from bazaar.operators import cleaning as C
+from bazaar.operators import cohorts as CO
 from bazaar.operators import master as M
 from bazaar.operators import rfm as R
 from bazaar.plans.series import shop_daily_sales
@@ -274,3 +277,19 @@ def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_payment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate payment percentiles with a bounded rank error."""
     return AP.approx_payment_quantiles(_t(spark, data_dir)["payments"])
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Support, confidence and lift of every pair of products that share an order."""
+    return BA.products_bought_together(_t(spark, data_dir)["order_items"])
+
+
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return and spending of each month's new customers in later months."""
+    t = _t(spark, data_dir)
+    return CO.cohort_retention(t["order_items"], t["shop_orders"])
+
+
+def impute_master_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The master table with both promotions' terms and the shop's defaults in its gaps."""
+    return C.impute_master_defaults(_m(spark, data_dir, M.ALL_PARTS, keep_extra=True), _t(spark, data_dir)["promotions"])

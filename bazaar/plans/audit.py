@@ -8,6 +8,8 @@ from bazaar.functions.columns import norm_text
 from bazaar.operators import cleaning as C
 from bazaar.operators import quality as Q
 from bazaar.operators import master as M
+from bazaar.operators import promotions as PR
+from bazaar.operators import stock_match as SM
 from bazaar.operators.timeseries import daily_sales as _daily_sales
 from bazaar.session import work_dir
 from bazaar.sources import ShopTables, load_report, write_table
@@ -146,3 +148,19 @@ def override_with_truth(spark: SparkSession, data_dir: str) -> DataFrame:
     daily = _daily_sales(t["order_items"], t["shop_orders"], t["products"]).select("order_date", "revenue")
     paid = Q.paid_per_day(t["payments"], t["shop_orders"]).withColumnRenamed("paid_total", "revenue")
     return C.override_with_truth(daily, paid)
+
+
+def reconcile_inventory_with_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units sold by the warehouse's count and by order lines, per product and month."""
+    t = ShopTables(spark, data_dir)
+    return SM.reconcile_inventory_with_sales(t["inventory"], t["order_items"], t["shop_orders"])
+
+
+def audit_promotion_use(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Uses of each promotion that break its terms; also writes the breached order lines with their reasons."""
+    out = _out(spark, out_dir, "promotion-audit")
+    t = ShopTables(spark, data_dir)
+    write_table(PR.promotion_uses(t["order_items"], t["shop_orders"], t["products"], t["promotions"]), f"{out}/promotion_uses")
+    uses = spark.read.parquet(f"{out}/promotion_uses")
+    write_table(uses.where("NOT declared OR size(reasons) > 0"), f"{out}/breached_lines")
+    return PR.audit_promotion_use(uses, t["promotions"])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from bazaar.operators import features as FE
 from bazaar.operators import forecast as FC
 from bazaar.operators import indicators as IN
+from bazaar.operators import matrix as MX
 from bazaar.plans.series import shop_daily_sales
 from bazaar.session import work_dir
 from bazaar.sources import ShopTables, write_table
@@ -217,3 +218,14 @@ def baseline_backcast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """MAE, RMSE, R-squared, WAPE and MAPE of the back-cast revenue per year."""
     bc = baseline_backcast(spark, data_dir)
     return FC.forecast_metrics(bc, "actual_revenue", "revenue", keys=("backcast_year",))
+
+
+def forecast_feature_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                            train_end: str = "2021-12-31", val_end: str = "2022-06-30") -> DataFrame:
+    """46 numeric features per sales day without gaps, and the day's split; saves the fitted gap filler."""
+    out = (out_dir or work_dir(spark, "feature-matrix")).rstrip("/")
+    t = ShopTables(spark, data_dir)
+    days = MX.matrix_days(shop_daily_sales(t).checkpoint(), t["promotions"], t["web_traffic"])
+    matrix, filler = MX.forecast_feature_matrix(days, train_end, val_end)
+    filler.write().overwrite().save(f"{out}/gap_filler")
+    return matrix

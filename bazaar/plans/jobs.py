@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from bazaar.operators import business as B
 from bazaar.operators import features as FE
@@ -13,8 +15,9 @@ from bazaar.operators import quality as Q
 from bazaar.operators import rfm as R
 from bazaar.operators import timeseries as TS
 from bazaar.plans.series import shop_daily_sales
-from bazaar.session import work_dir
+from bazaar.session import job_dir, work_dir
 from bazaar.sources import ShopTables, write_table
+from bazaar.sources.versions import VersionedTables
 
 SNAPSHOT = "2021-12-31"
 
@@ -22,27 +25,36 @@ SNAPSHOT = "2021-12-31"
 def build_master_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the master table, and the rule and foreign-key audits of its inputs beside it.
 
-    A rerun replaces the previous master table whole. Returns the written table.
+    A rerun replaces all three together once they are complete; until then, and if the run
+    stops, readers find the previous ones. Returns the written table.
     """
-    out = (out_dir or work_dir(spark, "master")).rstrip("/")
+    store = VersionedTables(spark, out_dir or job_dir(spark, "master", data_dir))
     t = ShopTables(spark, data_dir)
-    write_table(M.master_table(t), f"{out}/master")
-    write_table(Q.audit_business_rules(t).coalesce(1), f"{out}/rule_audit")
-    write_table(Q.audit_foreign_keys(t).coalesce(1), f"{out}/foreign_key_audit")
-    return spark.read.parquet(f"{out}/master")
+    store.write({"master": M.master_table(t), "rule_audit": Q.audit_business_rules(t).coalesce(1),
+                 "foreign_key_audit": Q.audit_foreign_keys(t).coalesce(1)})
+    return store.read("master")
 
 
-def build_ml_feature_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                            snapshot: str = SNAPSHOT, train_end: str = "2021-12-31",
-                            val_end: str = "2022-06-30") -> DataFrame:
-    """Write the day, customer and product feature tables and their splits; return rows per file."""
-    out = (out_dir or work_dir(spark, "features")).rstrip("/")
+def _null_cells(df: DataFrame):
+    return F.coalesce(F.sum(sum(F.col(c).isNull().cast("int") for c in df.columns)), F.lit(0))
+
+
+def write_ml_tables(spark: SparkSession, data_dir: str, out: str, snapshot: str = SNAPSHOT,
+                    train_end: str = "2021-12-31", val_end: str = "2022-06-30") -> dict[str, dict]:
+    """Write the day, customer and product feature tables and their splits.
+
+    Returns what was observed of each table while it was written, so that checking a table
+    costs no second read: rows, null cells, first and last day, days without a year-ago lag,
+    smallest recency and positive labels, as far as the table has them.
+    """
     t = ShopTables(spark, data_dir)
     daily = shop_daily_sales(t)
     day = TS.daily_feature_table(daily, t["promotions"], t["web_traffic"], t["product_returns"], t["shop_orders"])
     split = TS.split_daily_features(daily, train_end, val_end).select("order_date", "split",
                                                                      F.col("revenue_lag_365").alias("_lag"))
-    day = day.join(split, "order_date").withColumn("revenue_lag_365", F.col("_lag")).drop("_lag").checkpoint()
+    # Days before traffic was recorded have no session length.
+    day = day.join(split, "order_date").withColumn("revenue_lag_365", F.col("_lag")).drop("_lag") \
+        .fillna(0.0, ["avg_session_duration_sec"]).checkpoint()
     snap = FE.customer_snapshot(t["order_items"], t["shop_orders"], snapshot).checkpoint()
     FE.check_recency(snap)
     exp = FE.customer_experience(snap, t["shop_orders"], t["reviews"], t["product_returns"], t["customers"],
@@ -51,22 +63,73 @@ def build_ml_feature_tables(spark: SparkSession, data_dir: str, out_dir: str | N
         .join(FE.target_mean_encoding(snap.join(exp, "customer_id")), "customer_id") \
         .join(FE.one_hot(exp, {"age_group": "age_", "gender": "gender_"}), "customer_id")
     cust = cust.join(FE.customer_split(snap).select("customer_id", "split"), "customer_id").checkpoint()
-    prod = FE.product_stockout_features(t["inventory"], t["products"]).checkpoint()
-    written = []
-    for name, df, splits in (("daily", day, ("train", "val", "test")), ("customers", cust, ("train", "test"))):
-        write_table(df, f"{out}/{name}")
-        for s in splits:
-            write_table(df.where(F.col("split") == s), f"{out}/{name}_{s}")
-    write_table(prod, f"{out}/products")
-    report = [spark.read.parquet(f"{out}/{name}").groupBy(F.lit(name).alias("table_name"),
-                                                           F.col("split")).count()
-              for name in ("daily", "customers")]
-    report.append(spark.read.parquet(f"{out}/products").groupBy(
-        F.lit("products").alias("table_name"), F.lit(None).cast("string").alias("split")).count())
-    res = report[0]
-    for r in report[1:]:
-        res = res.unionByName(r)
-    return res.withColumnRenamed("count", "rows")
+    tables = {"daily": day, **{f"daily_{s}": day.where(F.col("split") == s) for s in ("train", "val", "test")},
+              "customers": cust, **{f"customers_{s}": cust.where(F.col("split") == s) for s in ("train", "test")},
+              "products": FE.product_stockout_features(t["inventory"], t["products"])}
+    seen = {}
+    for name, df in tables.items():
+        watch = Observation(f"{name}-{uuid.uuid4().hex}")
+        measures = [F.count(F.lit(1)).alias("rows"), _null_cells(df).alias("nulls")]
+        if "order_date" in df.columns:
+            measures += [F.min("order_date").alias("first"), F.max("order_date").alias("last"),
+                         F.count_if(F.col("revenue_lag_365").isNull()).alias("missing_lags")]
+        if "recency_days" in df.columns:
+            measures.append(F.min("recency_days").alias("least_recency"))
+        if "label" in df.columns:
+            measures.append(F.count_if(F.col("label") == 1).alias("positives"))
+        write_table(df.observe(watch, *measures), f"{out}/{name}")
+        seen[name] = watch.get
+    return seen
+
+
+def build_ml_feature_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                            snapshot: str = SNAPSHOT, train_end: str = "2021-12-31",
+                            val_end: str = "2022-06-30") -> DataFrame:
+    """Write the day, customer and product feature tables and their splits; return rows per table and split."""
+    seen = write_ml_tables(spark, data_dir, (out_dir or work_dir(spark, "features")).rstrip("/"), snapshot, train_end, val_end)
+    parts = [("products", None), *(tuple(name.split("_")) for name in seen if "_" in name)]
+    return spark.createDataFrame([(table, split, seen["_".join(filter(None, (table, split)))]["rows"]) for table, split in parts],
+                                 "table_name string, split string, rows bigint")
+
+
+def split_checks(seen: dict[str, dict], train_end: str, val_end: str) -> list[tuple[str, object, bool]]:
+    """Name, value and verdict of each check of the written model tables; a missing value fails."""
+    train, val, test = (seen[f"daily_{s}"] for s in ("train", "val", "test"))
+    first_end, second_end = dt.date.fromisoformat(train_end), dt.date.fromisoformat(val_end)
+    checks = [
+        ("train_rows", train["rows"], lambda v: v > 3000), ("val_rows", val["rows"], lambda v: v == 181),
+        ("test_rows", test["rows"], lambda v: v == 184),
+        ("train_nulls", train["nulls"], lambda v: v == 0), ("val_nulls", val["nulls"], lambda v: v == 0),
+        ("val_lag_nulls", val["missing_lags"], lambda v: v == 0),
+        ("train_end", train["last"], lambda v: v == first_end), ("val_end", val["last"], lambda v: v == second_end),
+        ("val_start", val["first"], lambda v: v > first_end),
+        ("recency_min", seen["customers"]["least_recency"], lambda v: v >= 0),
+        ("customer_positives", seen["customers"]["positives"], lambda v: v >= 1),
+        ("product_positives", seen["products"]["positives"], lambda v: v >= 1),
+    ]
+    return [(name, value, value is not None and passes(value)) for name, value, passes in checks]
+
+
+def stop_on_leaks(seen: dict[str, dict]) -> None:
+    """Raise if validation days overlap training days or a customer's recency is negative."""
+    last, first = seen["daily_train"]["last"], seen["daily_val"]["first"]
+    if last is not None and first is not None and first <= last:
+        raise ValueError(f"validation days start on {first}, but training days end on {last}")
+    if (seen["customers"]["least_recency"] or 0) < 0:
+        raise ValueError("a customer's last order lies after the snapshot")
+
+
+def verify_ml_splits(spark: SparkSession, data_dir: str, out_dir: str | None = None, train_end: str = "2021-12-31",
+                     val_end: str = "2022-06-30") -> DataFrame:
+    """Write the model tables and report each check of their rows, nulls, dates, recency and labels.
+
+    Stops where later days or orders leaked into what models learn from.
+    """
+    out = (out_dir or work_dir(spark, "features")).rstrip("/")
+    seen = write_ml_tables(spark, data_dir, out, train_end=train_end, val_end=val_end)
+    stop_on_leaks(seen)
+    rows = [(name, None if value is None else str(value), passed) for name, value, passed in split_checks(seen, train_end, val_end)]
+    return spark.createDataFrame(rows, "check_name string, value string, passed boolean")
 
 
 def _one(value, name: str, basis: str) -> DataFrame:

@@ -15,27 +15,29 @@ from bazaar.operators import residual as RS
 from bazaar.operators import timeseries as TS
 from bazaar.operators.decomposition import decompose
 from bazaar.operators.smote import oversample_minority as _oversample
+from bazaar.plans.features import seasonal_baseline_forecast
 from bazaar.plans.series import shop_daily_sales
 from bazaar.session import ensure_checkpoint_dir, work_dir
 from bazaar.sources import ShopTables, write_table
+from bazaar.sources.sinks import summarize_forecast_file
 
 DATE = "order_date"
 TRAIN_END, VAL_END = "2021-12-31", "2022-06-30"
 
 
-def _inputs(spark: SparkSession, data_dir: str):
+def _inputs(spark: SparkSession, data_dir: str, black_friday: tuple[int, int] | None = (-1, 1)):
+    """Shop tables, stored daily sales and the holiday calendar, with Black Friday unless told otherwise."""
     t = ShopTables(spark, data_dir)
     # Stored once; every later step reads the few thousand days instead of the order lines.
     ensure_checkpoint_dir(spark)
     daily = shop_daily_sales(t).checkpoint()
-    # The named holidays plus Black Friday, the third mega-sale day.
-    holidays = TS.holiday_calendar(t["shop_orders"], black_friday=(-1, 1))
+    holidays = TS.holiday_calendar(t["shop_orders"], black_friday=black_friday)
     return t, daily, holidays
 
 
 def fit_decomposition(spark: SparkSession, data_dir: str, train_end: str = TRAIN_END) -> DataFrame:
     """Trend, seasonal factor, fitted value and residual of daily revenue, fitted to ``train_end``."""
-    _, daily, holidays = _inputs(spark, data_dir)
+    _, daily, holidays = _inputs(spark, data_dir, black_friday=None)
     return decompose(daily.select(DATE, "revenue"), holidays, train_end)
 
 
@@ -81,12 +83,25 @@ def prune_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return RS.prune(feature_contributions(spark, data_dir))
 
 
-def pruned_residual_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validation days predicted by the residual model refitted on the kept features only."""
+def pruned_residual_refit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validation days predicted by the residual model refitted on only the features that pruning keeps.
+
+    Writes the features used, and the accuracy of the refitted model beside that of the full one.
+    """
+    out = (out_dir or work_dir(spark, "pruned-model-report")).rstrip("/")
+    model, data = residual_model(spark, data_dir)
+    rows = data.where("is_val")
+    pruned = RS.prune(RS.contributions(model, rows)).checkpoint()
     # One row per feature.
-    kept = [r.feature for r in prune_features(spark, data_dir).where("kept").orderBy("rank").collect()]
-    model, data = residual_model(spark, data_dir, features=[f for f in RS.FEATURES if f in kept] or RS.FEATURES)
-    return RS.score_rows(model, data.where("is_val"))
+    kept = {r.feature for r in pruned.where("kept").collect()}
+    full = RS.score_rows(model, rows).checkpoint()
+    model, data = residual_model(spark, data_dir, features=[f for f in RS.FEATURES if f in kept])
+    scored = RS.score_rows(model, data.where("is_val")).checkpoint()
+    write_table(pruned.where("kept").coalesce(1), f"{out}/features_used")
+    report = validation_report(scored).withColumn("features", F.lit("pruned")) \
+        .unionByName(validation_report(full).withColumn("features", F.lit("all")))
+    write_table(report.coalesce(1), f"{out}/validation_report")
+    return scored
 
 
 def explain_peak_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,35 +240,16 @@ def restock_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return CL.restock_list(scored, curve, pf)
 
 
-def tune_residual_model(spark: SparkSession, data_dir: str, trials: int = 60, k: int = 5,
-                        seed: int = 42) -> DataFrame:
-    """Mean fold WAPE of ``trials`` random residual-model settings on the training days."""
-    import numpy as np
-
-    from bazaar.operators.tuning import draw_trials, tune
-
-    t, daily, holidays = _inputs(spark, data_dir)
-    frame = RS.residual_frame(daily.select(DATE, "revenue"), t["promotions"], t["web_traffic"], holidays,
-                              TRAIN_END)
-    model_rows = frame.where(F.col(DATE) <= F.lit(TRAIN_END).cast("date"))
-    st = model_rows.agg(F.percentile("residual", 0.5).alias("m"), F.percentile("residual", 0.25).alias("a"),
-                        F.percentile("residual", 0.75).alias("b")).collect()[0]
-    med, iqr = float(st.m), float(st.b - st.a) or 1.0
-    medians = RS.fill_values(model_rows)
-    # One row per training day of one series: bounded by the calendar.
-    pdf = model_rows.fillna(medians).select(DATE, *RS.FEATURES, "residual").orderBy(DATE).toPandas()
-    X = pdf[RS.FEATURES].astype(float).to_numpy()
-    y = ((pdf["residual"] - med) / iqr).to_numpy()
-    n = len(y)
-    b = n // (k + 1)
-    folds = []
-    for i in range(k):
-        start = n - (k - i) * b
-        folds.append((np.arange(0, start), np.arange(start, start + b)))
-    return tune(spark, X, y, folds, draw_trials(trials, seed), seed=seed)
-
-
 def residual_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation accuracy of the hybrid and of the decomposition alone."""
     model, data = residual_model(spark, data_dir)
     return validation_report(RS.score_rows(model, data.where("is_val")))
+
+
+def forecast_file_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rows, dates, mean revenue and cost, and cost ratio of both forecast files, read back as written."""
+    out = (out_dir or work_dir(spark, "forecast-files")).rstrip("/")
+    hybrid_revenue_forecast(spark, data_dir, out)
+    seasonal_baseline_forecast(spark, data_dir, out)
+    return summarize_forecast_file(spark, f"{out}/hybrid_forecast", "hybrid").unionByName(
+        summarize_forecast_file(spark, f"{out}/seasonal_baseline_forecast", "baseline"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -61,6 +62,13 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{base}/bazaar-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def job_dir(spark: SparkSession, purpose: str, data_dir: str) -> str:
+    """The folder under the shared checkpoint folder that every run of a job over ``data_dir`` uses."""
+    base = ensure_checkpoint_dir(spark).rstrip("/")
+    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()
+    return f"{base}/bazaar-{purpose}-{source[:12]}"
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaar.functions.columns import round_half_even
+from bazaar.functions.columns import round_half_even, safe_div
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite",
@@ -32,3 +32,12 @@ def format_forecast(df: DataFrame, date_col: str = "order_date", revenue_col: st
     if cogs_col:
         cols.append(round_half_even(_floor0(F.col(cogs_col)), 2).alias("COGS"))
     return df.select(*cols)
+
+
+def summarize_forecast_file(spark: SparkSession, path: str, forecast: str) -> DataFrame:
+    """One row on a written forecast file: rows, first and last date, means, and COGS / revenue."""
+    rows = spark.read.option("header", "true").schema("Date string, Revenue double, COGS double").csv(path)
+    return rows.agg(
+        F.count(F.lit(1)).alias("row_count"), F.min("Date").alias("first_date"), F.max("Date").alias("last_date"),
+        F.avg("Revenue").alias("mean_revenue"), F.avg("COGS").alias("mean_cogs"),
+        safe_div(F.sum("COGS"), F.sum("Revenue")).alias("cogs_ratio")).select(F.lit(forecast).alias("forecast"), "*")

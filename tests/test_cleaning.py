@@ -20,6 +20,9 @@ def test_normalize_columns_parses_dates_and_renames(spark):
     got = C.normalize_columns(df)
     assert got.columns == ["Date", "Revenue"]
     assert [r.Date for r in got.collect()] == [dt.date(2022, 1, 5), None]
+    export = C.daily_export(df.withColumnsRenamed({"date": "Sale_DAY", "revenue": "Net_Revenue"})
+                            .withColumnRenamed("Sale_DAY", "Date"))
+    assert [tuple(r) for r in export.collect()] == [(dt.date(2022, 1, 5), 5.0, 2022, 1), (None, 6.0, None, None)]
 
 
 def test_promotion_and_shipment_defaults(spark):

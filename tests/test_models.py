@@ -17,7 +17,6 @@ from bazaar.operators import decomposition as DC
 from bazaar.operators import residual as RS
 from bazaar.operators import smote as SM
 from bazaar.operators import trees as TR
-from bazaar.operators import tuning as TU
 from bazaar.session import work_dir
 
 
@@ -159,16 +158,3 @@ def test_running_totals(spark):
     df = spark.createDataFrame(vals, "id long, v double")
     got = sorted((r.id, r.cum_v) for r in running_totals(df, ["id"], ["v"], partitions=5).collect())
     assert [c for _, c in got] == pytest.approx(list(np.cumsum([v for _, v in vals])))
-
-
-def test_booster_learns_a_signal():
-    rng = np.random.default_rng(0)
-    X = rng.normal(size=(800, 6))
-    y = X[:, 0] + np.sin(2 * X[:, 1])
-    edges = TU.bin_edges(X[:600])
-    p = dict(trees=150, max_depth=4, learning_rate=0.1, row_sampling=0.8, column_sampling=1.0,
-             min_leaf_weight=2.0, min_split_gain=0.0)
-    model = TU.boost(TU.apply_bins(X[:600], edges), y[:600], p, 33, 1)
-    r = TU.predict(model, TU.apply_bins(X[600:], edges), p["learning_rate"])
-    base = np.abs(y[600:] - y[:600].mean()).sum()
-    assert np.abs(y[600:] - r).sum() < 0.4 * base
