@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bazaar.session import work_dir
 from bazaar.sources import ShopTables
 from bazaar.streaming.daily_sales import start_daily_sales_stream
+from bazaar.streaming.late_deliveries import read_late_deliveries, start_late_delivery_watch
 from bazaar.streaming.latest_stock import start_latest_stock_stream
 
 
@@ -36,3 +37,11 @@ def latest_stock_upsert(spark: SparkSession, data_dir: str, state_dir: str | Non
     q, store = start_latest_stock_stream(spark, _files(data_dir, "inventory"), f"{root}/store", f"{root}/checkpoint")
     q.awaitTermination()
     return store.read(spark)
+
+
+def late_delivery_watch(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Stream all orders and shipments into the list of orders that break the delivery promise."""
+    root = state_dir or work_dir(spark, "late-deliveries")
+    start_late_delivery_watch(spark, _files(data_dir, "shop_orders"), _files(data_dir, "shipments"),
+                              f"{root}/late", f"{root}/checkpoint").awaitTermination()
+    return read_late_deliveries(spark, f"{root}/late")

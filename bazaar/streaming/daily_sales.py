@@ -1,17 +1,16 @@
 """Keep the daily sales table current while order lines arrive as a stream.
 
-Each micro-batch is reduced to per-day partial sums and the distinct
-(day, order) pairs it saw, written under ``month=M/batch_id=N`` with dynamic
-partition overwrite. A batch replayed after a failure therefore replaces its
-own output instead of adding to it, and the stream's checkpoint gives every
-batch a stable id and input. Only the months a batch touched are recomputed
-(partition-pruned reads) and overwritten in the stored daily table, so a late
-line for an old day rewrites that month alone. Months, not days, are the
-partition unit so a batch writes at most one folder per calendar month.
+Each micro-batch is reduced to per-day partial sums and the distinct (day, order) pairs it saw,
+which go to stores that merge their folders as batches add up. A batch replayed after a failure
+replaces its own output instead of adding to it, and the stream's checkpoint gives every batch a
+stable id and input. Only the months a batch touched are recomputed (partition-pruned reads) and
+overwritten in the stored daily table, so a late line for an old day rewrites that month alone.
+Months, not days, are the partition unit so a batch writes at most one folder per calendar month.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,21 +18,25 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bazaar.operators.timeseries import sales_lines
 from bazaar.sources.schemas import SCHEMAS
+from bazaar.streaming.runs import RunStore
 
 DAILY_SCHEMA = T.StructType([
     T.StructField("revenue", T.DoubleType()), T.StructField("cogs", T.DoubleType()),
     T.StructField("units", T.LongType()), T.StructField("orders", T.LongType()),
     T.StructField("promo_lines", T.LongType()), T.StructField("order_date", T.DateType()),
     T.StructField("month", T.IntegerType())])
+DAY_SUMS = T.StructType([f for f in DAILY_SCHEMA.fields if f.name != "orders"])
+DAY_ORDERS = T.StructType([T.StructField("order_date", T.DateType()), T.StructField("order_id", T.LongType()),
+                           T.StructField("month", T.IntegerType())])
 
 
 def _month(c: str = "order_date"):
     return (F.year(c) * 100 + F.month(c)).cast("int")
 
 
-def _write_parts(df: DataFrame, path: str, parts: list[str]) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*parts).parquet(path))
+def _sum_days(sums: DataFrame) -> DataFrame:
+    return sums.groupBy("month", "order_date").agg(
+        *[F.sum(c).alias(c) for c in ("revenue", "cogs", "units", "promo_lines")]).select(*DAY_SUMS.names)
 
 
 class DailySalesStore:
@@ -41,40 +44,37 @@ class DailySalesStore:
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
-        self.deltas = f"{self.root}/day_deltas"
-        self.pairs = f"{self.root}/day_orders"
+        self.sums = RunStore(f"{self.root}/day_sums", DAY_SUMS, _sum_days, ["month"])
+        self.orders = RunStore(f"{self.root}/day_orders", DAY_ORDERS, DataFrame.distinct, ["month"])
         self.daily = f"{self.root}/daily"
 
     def apply_batch(self, batch: DataFrame, batch_id: int, orders: DataFrame, products: DataFrame) -> None:
         spark = batch.sparkSession
-        lines = sales_lines(batch, orders, products).withColumns(
-            {"batch_id": F.lit(batch_id), "month": _month()}).persist()
+        lines = sales_lines(batch, orders, products).withColumn("month", _month()).persist()
         try:
             months = [r[0] for r in lines.select("month").distinct().collect()]
-            if not months:
-                return
-            deltas = lines.groupBy("month", "batch_id", "order_date").agg(
-                F.sum("revenue").alias("revenue"), F.sum("cogs").alias("cogs"),
-                F.sum("quantity").alias("units"), F.count("promo_id").alias("promo_lines"))
-            pairs = lines.select("month", "batch_id", "order_date", "order_id").distinct()
-            _write_parts(deltas.repartition("month"), self.deltas, ["month", "batch_id"])
-            _write_parts(pairs.repartition("month", F.pmod(F.xxhash64("order_id"), F.lit(16))), self.pairs, ["month", "batch_id"])
+            self.sums.add(lines.groupBy("month", "order_date").agg(
+                F.sum("revenue").alias("revenue"), F.sum("cogs").alias("cogs"), F.sum("quantity").alias("units"),
+                F.count("promo_id").alias("promo_lines")), batch_id)
+            self.orders.add(lines.select("month", "order_date", "order_id").distinct(), batch_id)
         finally:
             lines.unpersist()
         touched = F.col("month").isin(months)
-        d = spark.read.parquet(self.deltas).where(touched).groupBy("month", "order_date").agg(
-            F.sum("revenue").alias("revenue"), F.sum("cogs").alias("cogs"),
-            F.sum("units").cast("bigint").alias("units"), F.sum("promo_lines").cast("bigint").alias("promo_lines"))
-        o = spark.read.parquet(self.pairs).where(touched).groupBy("month", "order_date").agg(
-            F.count_distinct("order_id").alias("orders"))
-        day_rows = d.join(o, ["month", "order_date"]).select(
-            "revenue", "cogs", "units", "orders", "promo_lines", "order_date", "month")
-        _write_parts(day_rows.repartition("month"), self.daily, ["month"])
+        d = self.sums.read(spark, batch_id).where(touched)
+        o = self.orders.read(spark, batch_id).where(touched).groupBy("month", "order_date").agg(
+            F.count(F.lit(1)).alias("orders"))
+        (d.join(o, ["month", "order_date"]).select(*DAILY_SCHEMA.names).repartition("month")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(self.daily))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The current daily table (``order_date, revenue, cogs, units, orders, promo_lines``)."""
-        return spark.read.schema(DAILY_SCHEMA).parquet(self.daily).select(
-            "order_date", "revenue", "cogs", "units", "orders", "promo_lines")
+        """The current daily table (``order_date, revenue, cogs, units, orders, promo_lines``), empty before any line."""
+        try:
+            stored = spark.read.schema(DAILY_SCHEMA).parquet(self.daily)
+        except AnalysisException as missing:
+            if "PATH_NOT_FOUND" not in str(missing):
+                raise
+            stored = spark.createDataFrame([], DAILY_SCHEMA)
+        return stored.select("order_date", "revenue", "cogs", "units", "orders", "promo_lines")
 
 
 def start_daily_sales_stream(spark: SparkSession, items_dir: str, orders: DataFrame, products: DataFrame,

@@ -1,23 +1,21 @@
 """Keep each product's latest inventory snapshot current as monthly rows arrive.
 
-Every micro-batch is reduced to one row per product and written to its own folder,
-``batch_id=N``. The current table is the row with the latest ``snapshot_date`` per product
-over all batches. No stored row is ever replaced by a later batch, so a stop during a write
-loses nothing; a batch replayed after it writes its own folder again from the source.
-Late, repeated and out-of-order rows cannot change a newer result.
+Every micro-batch is reduced to one row per product and goes to a store that merges its folders
+as batches add up. The current table is the row with the latest ``snapshot_date`` per product
+over all batches, so late, repeated and out-of-order rows cannot change a newer result, and a
+batch that runs again after a stop changes nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from bazaar.sources.schemas import SCHEMAS
+from bazaar.streaming.runs import RunStore
 
 COLUMNS = [f.name for f in SCHEMAS["inventory"].fields]
-STORED = T.StructType(list(SCHEMAS["inventory"].fields) + [T.StructField("batch_id", T.LongType())])
 
 
 def latest_per_product(rows: DataFrame) -> DataFrame:
@@ -28,18 +26,17 @@ def latest_per_product(rows: DataFrame) -> DataFrame:
 
 
 class LatestStockStore:
-    """Folder of the latest rows per product of each batch."""
+    """The latest rows per product of each batch."""
 
     def __init__(self, root: str):
-        self.path = root.rstrip("/") + "/latest"
+        self.latest = RunStore(f"{root.rstrip('/')}/latest", SCHEMAS["inventory"], latest_per_product)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        (latest_per_product(batch.select(*COLUMNS)).withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.path))
+        self.latest.add(batch, batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current table: one row per product."""
-        return latest_per_product(spark.read.schema(STORED).parquet(self.path))
+        return self.latest.read(spark)
 
 
 def start_latest_stock_stream(spark: SparkSession, inventory_dir: str, store_dir: str, checkpoint_dir: str,

@@ -8,7 +8,9 @@ from sqlcheck import frames_equal
 from bazaar.operators.timeseries import DAILY_SALES_SQL, daily_sales
 from bazaar.sources import ShopTables
 from bazaar.streaming.daily_sales import start_daily_sales_stream
+from bazaar.streaming.late_deliveries import LATE_DELIVERY_WATCH_SQL, read_late_deliveries, start_late_delivery_watch
 from bazaar.streaming.latest_stock import start_latest_stock_stream
+from bazaar.streaming.runs import RunStore, batches_in_run, live_runs
 
 
 def _rows(df):
@@ -62,3 +64,57 @@ def test_latest_stock_ignores_order_and_repeats(spark, data_root):
     store.apply_batch(spark.read.parquet(f"{root}/in/a"), 0)
     store.apply_batch(spark.read.parquet(f"{root}/in/b"), 1)
     assert sorted(map(str, store.read(spark).collect())) == before and len(before) == len(want)
+
+
+def test_live_runs_hold_each_batch_once():
+    for n in range(1, 3000):
+        held = [b for run in live_runs(n) for b in range(run, run - batches_in_run(run), -1)]
+        assert held == list(range(n, 0, -1))
+    assert max(len(live_runs(n)) for n in range(1, 1001)) <= 33
+
+
+def test_runs_merge_and_replay(spark):
+    rows = spark.range(0).withColumnRenamed("id", "v")
+    store = RunStore(tempfile.mkdtemp(prefix="bazaar-runs-"), rows.schema, lambda df: df.groupBy().sum("v").toDF("v"))
+    assert store.read(spark).collect()[0].v is None
+    for batch in [*range(17), 16, 17]:
+        store.add(spark.createDataFrame([(10 ** (batch % 9),)], "v bigint"), batch)
+    assert store.read(spark).collect()[0].v == sum(10 ** (b % 9) for b in range(18))
+    assert spark.read.parquet(f"{store.root}/runs/16").collect()[0].v == sum(10 ** (b % 9) for b in range(16))
+
+
+def test_daily_sales_of_no_lines(spark, data_root):
+    t = ShopTables(spark, os.path.join(data_root, "sf0.001"))
+    root = tempfile.mkdtemp(prefix="bazaar-stream-test-")
+    t["order_items"].limit(0).write.parquet(f"{root}/in")
+    q, store = start_daily_sales_stream(spark, f"{root}/in", t["shop_orders"], t["products"], f"{root}/store", f"{root}/ck")
+    q.awaitTermination()
+    assert store.read(spark).collect() == []
+
+
+def test_late_deliveries_in_any_order_and_after_a_restart(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    t = ShopTables(spark, folder)
+    root = tempfile.mkdtemp(prefix="bazaar-late-test-")
+    # Old orders ship before new ones are known, and the other way round.
+    orders, shipments = t["shop_orders"], t["shipments"]
+    middle = orders.approxQuantile("order_id", [0.5], 0.01)[0]
+
+    def deliver(part, first):
+        known = orders.order_id < middle if first else orders.order_id >= middle
+        sent = shipments.order_id >= middle if first else shipments.order_id < middle
+        orders.where(known).coalesce(1).write.parquet(f"{root}/orders/{part}")
+        shipments.where(sent).coalesce(1).write.parquet(f"{root}/shipments/{part}")
+
+    def run():
+        start_late_delivery_watch(spark, f"{root}/orders/*", f"{root}/shipments/*", f"{root}/late", f"{root}/ck",
+                                  max_files_per_trigger=1).awaitTermination()
+
+    deliver("a", True)
+    run()
+    assert read_late_deliveries(spark, f"{root}/late").count() == 0
+    deliver("b", False)
+    run()
+    run()
+    ok, msg = frames_equal(read_late_deliveries(spark, f"{root}/late"), LATE_DELIVERY_WATCH_SQL, folder)
+    assert ok, msg
