@@ -21,8 +21,8 @@ RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "exa
 # Second-level labels under which country domains are registered (example.co.uk).
 SECOND_LEVEL = ("ac", "co", "com", "edu", "gov", "net", "org")
 MOST_BAD = 0.2
-# One-sided 95% bound of a normal distribution.
-BOUND = 1.645
+# One-sided 99% bound of a normal distribution; a single label never reaches it.
+BOUND = 2.326
 URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -53,51 +53,63 @@ def matching_rule(host: Column, path: Column, rules: tuple = RULES) -> Column:
     return found
 
 
-def _shrink(level: DataFrame, key: str, parent: str) -> DataFrame:
-    """Add posterior mean and weight of each ``key`` given its parent's mean (column prior).
+def _strength(children: DataFrame) -> DataFrame:
+    """How many labels a parent's bad share is worth for its children (columns n, bad, and share of the parent).
 
-    The prior's strength is the number of labels it is worth: the share varies between the
-    keys by chance, p(1-p)/n, and by real differences; the less of the latter, the stronger.
+    The children's shares vary by chance, p(1-p)/n, and by real differences; the less of the
+    latter, the more the parent says (method of moments).
     """
-    share = F.col("bad") / F.col("n")
-    chance = F.col("prior") * (1 - F.col("prior"))
-    fit = level.where("n > 0").agg(
-        F.sum(F.col("n") * F.pow(share - F.col("prior"), 2)).alias("spread"), F.sum(chance).alias("chance"),
-        F.sum(F.col("n") * chance).alias("scale"))
-    real = F.greatest((F.col("spread") - F.col("chance")) / F.col("scale"), F.lit(1e-3))
-    strength = fit.select(F.coalesce(1 / real - 1, F.lit(1.0)).alias("strength"))
-    return (level.crossJoin(F.broadcast(strength))
-            .withColumn("weight", F.col("n") + F.col("strength"))
-            .withColumn("mean", (F.col("bad") + F.col("prior") * F.col("strength")) / F.col("weight")))
+    chance = F.col("share") * (1 - F.col("share"))
+    fit = children.where("n > 0").agg(
+        F.sum(F.col("n") * F.pow(F.col("bad") / F.col("n") - F.col("share"), 2)).alias("spread"),
+        F.sum(chance).alias("chance"), F.sum(F.col("n") * chance).alias("scale"))
+    real = F.greatest(F.try_divide(F.col("spread") - F.col("chance"), F.col("scale")), F.lit(1e-3))
+    return fit.select(F.greatest(F.coalesce(1 / real - 1, F.lit(1.0)), F.lit(0.0)).alias("strength"))
 
 
 def host_reputation(outcomes: DataFrame, hosts: DataFrame) -> DataFrame:
     """host, n, bad, mean, low for every host of ``hosts``.
 
     ``outcomes`` has columns host and bad (0 or 1, null: no label). ``mean`` and ``low`` are
-    mean and lower bound of the posterior bad share; a host without labels has its
-    domain's mean, and with no labels at all the mean is a half.
+    mean and lower bound of the posterior bad share. From an even prior worth two labels, it
+    takes in the labels of other suffixes, then those of the suffix outside the domain, of the
+    domain outside the host, and of the host, so no label counts twice. At each step what came
+    before is worth its estimated strength, but never more than the labels behind it.
     """
     counts = outcomes.where("bad IS NOT NULL").groupBy("host").agg(F.count("*").alias("n"), F.sum("bad").alias("bad"))
     level = (hosts.select("host").distinct().join(counts, "host", "left").fillna(0, ["n", "bad"])
              .withColumn("domain", domain_of(F.col("host")))
              .withColumn("suffix", F.expr("substr(domain, instr(domain, '.') + 1)")))
     level = stored(level, "host-outcomes")
-    total = level.agg(((F.sum("bad") + 1) / (F.sum("n") + 2)).alias("prior")).fillna(0.5)
-    suffixes = level.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")).crossJoin(F.broadcast(total))
-    suffixes = _shrink(suffixes, "suffix", "").select("suffix", F.col("mean").alias("prior"))
-    domains = level.groupBy("domain", "suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")).join(suffixes, "suffix")
-    domains = _shrink(domains, "domain", "suffix").select("domain", F.col("mean").alias("prior"))
+
+    def summed(*keys: str, name: str) -> DataFrame:
+        return level.groupBy(*keys).agg(F.sum("n").alias(f"n_{name}"), F.sum("bad").alias(f"bad_{name}"))
+
+    crawl, suffixes = F.broadcast(summed(name="crawl")), summed("suffix", name="suffix")
+    domains = summed("domain", "suffix", name="domain")
+    wide = level.join(domains, ["domain", "suffix"]).join(suffixes, "suffix").crossJoin(crawl)
+    steps = [("crawl", "suffix", suffixes.crossJoin(crawl)), ("suffix", "domain", domains.join(suffixes, "suffix")), ("domain", "host", wide)]
+    mean, weight = F.lit(0.5), F.lit(2.0)
+    for parent, child, rows in steps:
+        n, bad = ("n", "bad") if child == "host" else (f"n_{child}", f"bad_{child}")
+        share = (F.col(f"bad_{parent}") + 1) / (F.col(f"n_{parent}") + 2)
+        strength = _strength(rows.select(F.col(n).alias("n"), F.col(bad).alias("bad"), share.alias("share")))
+        wide = wide.crossJoin(F.broadcast(strength.withColumnRenamed("strength", f"strength_{child}")))
+        # Labels of the parent outside the child.
+        more, more_bad = F.col(f"n_{parent}") - F.col(n), F.col(f"bad_{parent}") - F.col(bad)
+        wide = wide.withColumns({f"mean_{child}": (more_bad + mean * weight) / (more + weight), f"weight_{child}": more + weight})
+        mean, weight = F.col(f"mean_{child}"), F.least(F.col(f"weight_{child}"), F.col(f"strength_{child}"))
+    known = wide.select("host", "n", "bad", ((F.col("bad") + mean * weight) / (F.col("n") + weight)).alias("mean"),
+                        (F.col("n") + weight).alias("weight"))
     spread = F.sqrt(F.col("mean") * (1 - F.col("mean")) / (F.col("weight") + 1))
-    return (_shrink(level.join(domains, "domain"), "host", "domain")
-            .select("host", "n", "bad", "mean", F.greatest(F.col("mean") - BOUND * spread, F.lit(0.0)).alias("low")))
+    return known.select("host", "n", "bad", "mean", F.greatest(F.col("mean") - BOUND * spread, F.lit(0.0)).alias("low"))
 
 
 def judge_urls(pages: DataFrame, outcomes: DataFrame, most_bad: float = MOST_BAD, rules: tuple = RULES) -> DataFrame:
     """One row per page: page_id, host, path, rule, verdict, bad_share (the posterior mean).
 
     ``verdict`` is that of the longest fitting rule, else block if the host's bad share is
-    above ``most_bad`` with 95% certainty, else allow. Null urls and urls without :// have
+    above ``most_bad`` with 99% certainty, else allow. Null urls and urls without :// have
     an empty host, which is judged like any other. All pages return, repeated rows too.
     """
     parts = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))

@@ -195,7 +195,9 @@ class WarcReader(DataSourceReader):
         found = files.get_file_info(fs.FileSelector(path, recursive=True))
         return [ArchiveFile(x.path) for x in found if re.search(r"\.warc(\.gz)?$", x.path)]
 
-    def read(self, partition: ArchiveFile) -> Iterator[pa.RecordBatch]:
+    def read(self, partition: ArchiveFile | None) -> Iterator[pa.RecordBatch]:
+        if partition is None:  # a folder without archives
+            return
         files, _ = _filesystem(self._path)
         kinds = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.binary()]
         names = [*COLUMNS, "payload"]
