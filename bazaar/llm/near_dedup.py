@@ -11,9 +11,10 @@ need little more than one arrival per shingle.
 Documents that agree in all slots of a band are candidates. They are not paired with each
 other: every member of a bucket is compared with the bucket's first document. Members that
 stay apart are then compared with further pivots of the bucket, until every member is
-either in one group or has been compared with all members of other groups. Pairs whose sizes,
-signature sketches or lone shingles (those of a single document, such as edits leave behind)
-rule the similarity out are left aside; all others are compared by the exact Jaccard
+either in one group or has been compared with all members of other groups. Edits leave
+shingles behind that few documents have. Pairs that share such rare shingles are found by them;
+other pairs can only share common ones, which rules most of them out by numbers alone, as
+sizes and signature sketches do. All that remain are compared by the exact Jaccard
 similarity of their shingle sets. Groups are the connected components of the verified links.
 
 Documents with equal shingle sets are one node from the start, so that thousands of copies
@@ -48,6 +49,8 @@ WORDS = 2 * SLOTS // 64
 # Most pivots of a bucket that one further round compares with the members of other groups.
 # Rows are dealt to these places by hash; whoever shares a place waits for the next round.
 PIVOTS = 4096
+# Most nodes that have a rare shingle.
+RARE = 16
 
 _EMPTY = np.uint64(2**64 - 1)
 _HASH_BITS = np.uint64(48)
@@ -169,8 +172,8 @@ def verified(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
             .mapInArrow(task, "a bigint, b bigint"))
 
 
-def lone_shingles(sets: DataFrame) -> DataFrame:
-    """node and how many of its shingles no other row of ``sets`` has; nodes without any are absent."""
+def shingle_rows(sets: DataFrame) -> DataFrame:
+    """One row per node and shingle."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             buf, starts = column_bytes(batch.column(1))
@@ -180,9 +183,30 @@ def lone_shingles(sets: DataFrame) -> DataFrame:
                 owners = np.repeat(nodes[low:high], np.diff(starts[low:high + 1]) // values.itemsize)
                 yield pa.RecordBatch.from_arrays([pa.array(owners), pa.array(values)], ["node", "shingle"])
 
-    return (sets.select("node", "shingle_set").mapInArrow(task, "node bigint, shingle int")
-            .groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("n")).where("n = 1")
-            .groupBy("node").agg(F.count("*").alias("lone")))
+    return sets.select("node", "shingle_set").mapInArrow(task, "node bigint, shingle int")
+
+
+def rare_shingles(sets: DataFrame) -> DataFrame:
+    """node, shingle and n for the shingles that at most ``RARE`` nodes of ``sets`` have, n of them."""
+    rows = shingle_rows(sets)
+    few = rows.groupBy("shingle").agg(F.count("*").alias("n")).where(F.col("n") <= RARE)
+    return rows.join(few, "shingle")
+
+
+def pairs_with_rare_shingles(rare: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) that share rare shingles and, with all common ones that both could share, may be similar.
+
+    ``nodes`` has node, shingles and common. A rare shingle has few nodes, so the pairs grow
+    only in proportion to the shingles.
+    """
+    shared = rare.where("n > 1").select("shingle", F.col("node").alias("a"))
+    pairs = (shared.join(shared.withColumnRenamed("a", "b"), "shingle").where("a > b")
+             .groupBy("a", "b").agg(F.count("*").alias("both")))
+    for side in "ab":
+        pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("shingles").alias(f"all_{side}"),
+                                        F.col("common").alias(f"common_{side}")), side)
+    most = F.col("both") + F.least("common_a", "common_b")
+    return pairs.where(most >= threshold * (F.col("all_a") + F.col("all_b") - most)).select("a", "b")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -209,17 +233,24 @@ def components(links: DataFrame) -> DataFrame:
         state = now
 
 
+def joined(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """Components after more links."""
+    if links.isEmpty():
+        return roots
+    return components(links.union(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
+
+
 def may_be_similar(threshold: float) -> Column:
     """Whether two nodes x and y can be similar, by their numbers of shingles and sketches.
 
-    They share at most the shingles that are not lone in either of them.
+    Pairs with rare shingles in common are compared apart, so the others share common ones only.
     Slots that differ have each of their two bits differ at random. The limit lies five
     standard deviations above the mean at the threshold, which misses a pair in a million.
     """
     apart = 1 - threshold
     limit = SLOTS * apart + 5 * math.sqrt(SLOTS * (1.5 * apart - apart * apart))
     differing = sum((F.bit_count(F.col("x_sketch")[i].bitwiseXOR(F.col("y_sketch")[i])) for i in range(WORDS)), F.lit(0))
-    shared = F.least(F.col("x_shingles") - F.col("x_lone"), F.col("y_shingles") - F.col("y_lone"))
+    shared = F.least("x_common", "y_common")
     return (shared >= threshold * (F.col("x_shingles") + F.col("y_shingles") - shared)) & (differing <= limit)
 
 
@@ -234,38 +265,44 @@ def linked_groups(nodes: DataFrame, docs: DataFrame, threshold: float) -> DataFr
     links = stored(verified(pairs, sets, threshold), "near-links")
     compared = members.select("bucket", F.col("pivot").alias("node")).distinct()
     roots = components(links)
-    lone = None
+    sizes = None
     while True:
         grouped = (members.join(roots, "node", "left")
                    .select("bucket", "node", F.coalesce("root", "node").alias("root")))
         split = (grouped.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"))
                  .where("low <> high").select("bucket", "low"))
         waiting = grouped.join(split, "bucket").join(compared, ["bucket", "node"], "left_anti")
-        if lone is None:
-            # Later rounds wait for fewer nodes, so what is lone here stays lone.
-            waiting = stored(waiting, "near-split")
-            lone = stored(lone_shingles(sets.join(waiting.select("node").distinct(), "node", "left_semi")), "near-lone")
-        waiting = (waiting.join(nodes.select("node", "shingles", "sketch"), "node").join(lone, "node", "left")
-                   .withColumn("lone", F.coalesce("lone", F.lit(0))))
-        # A node with too many lone shingles is similar to no other.
-        waiting = stored(waiting.where(F.col("shingles") - F.col("lone") >= threshold * F.col("shingles")), "near-waiting")
+        if sizes is None:
+            # Later rounds wait for fewer nodes, so what is rare here stays rare. Nodes that were
+            # compared as pivots count too: they may share a rare shingle with one that waits.
+            open_nodes = stored(grouped.join(split, "bucket").select("node", "root").distinct(), "near-open")
+            rare = stored(rare_shingles(sets.join(open_nodes, "node", "left_semi")), "near-rare")
+            sizes = stored(open_nodes.join(nodes.select("node", "shingles", "sketch"), "node")
+                           .join(rare.groupBy("node").agg(F.count("*").alias("_rare")), "node", "left")
+                           .withColumn("common", F.col("shingles") - F.coalesce("_rare", F.lit(0))).drop("_rare", "root"),
+                           "near-sizes")
+            group = open_nodes.select("node", "root")
+            pairs = (pairs_with_rare_shingles(rare, sizes, threshold)
+                     .join(group.toDF("a", "root_a"), "a").join(group.toDF("b", "root_b"), "b").where("root_a <> root_b"))
+            roots = joined(roots, stored(verified(pairs.select("a", "b"), sets, threshold), "near-links"))
+            continue
+        # A node with too few common shingles is similar to no other.
+        waiting = stored(waiting.join(sizes, "node").where(F.col("common") >= threshold * F.col("shingles")), "near-waiting")
         # Once every member beside the bucket's first group was a pivot, no pair is left.
         turn = F.pmod(F.xxhash64("node"), F.lit(PIVOTS))
         pivots = stored(waiting.where("root <> low").groupBy("bucket", turn.alias("turn"))
-                        .agg(F.min(F.struct("node", "root", "shingles", "sketch", "lone")).alias("p"))
+                        .agg(F.min(F.struct("node", "root", "shingles", "sketch", "common")).alias("p"))
                         .select(F.col("bucket").alias("pivot_bucket"), F.col("p.node").alias("pivot"),
                                 F.col("p.root").alias("pivot_root"), F.col("p.shingles").alias("y_shingles"),
-                                F.col("p.sketch").alias("y_sketch"), F.col("p.lone").alias("y_lone")),
+                                F.col("p.sketch").alias("y_sketch"), F.col("p.common").alias("y_common")),
                         "near-pivots")
         if pivots.isEmpty():
             return roots
-        members_left = waiting.withColumnsRenamed({"shingles": "x_shingles", "sketch": "x_sketch", "lone": "x_lone"})
+        members_left = waiting.withColumnsRenamed({"shingles": "x_shingles", "sketch": "x_sketch", "common": "x_common"})
         same = (F.col("bucket") == F.col("pivot_bucket")) & (F.col("root") != F.col("pivot_root"))
         pairs = (members_left.join(pivots, same & may_be_similar(threshold))
                  .select(F.greatest("node", "pivot").alias("a"), F.least("node", "pivot").alias("b")).distinct())
-        links = stored(verified(pairs, sets, threshold), "near-links")
-        if not links.isEmpty():
-            roots = components(links.union(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
+        roots = joined(roots, stored(verified(pairs, sets, threshold), "near-links"))
         compared = compared.union(pivots.select(F.col("pivot_bucket").alias("bucket"), F.col("pivot").alias("node")))
 
 
