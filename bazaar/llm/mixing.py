@@ -186,22 +186,22 @@ def mixed_texts(docs: DataFrame, seed: int = 0) -> DataFrame:
     """
     added = ["shard", "slot", "slot_word", "from_word", "n_words"]
     docs = docs.drop(*added)
-    name = free_name(docs, "row")
+    name, listed, piece = free_name(docs, "row"), free_name(docs, "mix_spans"), free_name(docs, "mix_piece")
     numbered = stored(docs.withColumn(name, F.monotonically_increasing_id()), "numbered-documents")
     _, _, spans = mix_sources(numbered, seed, row=F.col(name))
-    spans = spans.groupBy(F.col("row").alias(name)).agg(F.collect_list(F.struct(*added)).alias("mix_spans"))
+    spans = spans.groupBy(F.col("row").alias(name)).agg(F.collect_list(F.struct(*added)).alias(listed))
 
     def pieces(words: Column) -> Column:
         text = lambda s: F.array_join(F.slice(words, (s["from_word"] + 1).cast("int"), s["n_words"].cast("int")), "")
-        return F.transform("mix_spans", lambda s: F.struct(text(s).alias("text"), *[s[c].alias(c) for c in added]))
+        return F.transform(listed, lambda s: F.struct(text(s).alias("text"), *[s[c].alias(c) for c in added]))
 
     # The outer list has one element, the document's words, so that they are split once for all spans.
     words = F.regexp_extract_all("text", F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
-    cut = F.explode(F.flatten(F.transform(F.array(words), pieces))).alias("mix_piece")
+    cut = F.explode(F.flatten(F.transform(F.array(words), pieces))).alias(piece)
     others = [c for c in docs.columns if c != "text"]
     return (numbered.join(spans, name).select(*others, cut)
-            .select(*[F.col("mix_piece.text").alias(c) if c == "text" else c for c in docs.columns],
-                    *[f"mix_piece.{c}" for c in added]))
+            .select(*[F.col(f"{piece}.text").alias(c) if c == "text" else c for c in docs.columns],
+                    *[f"{piece}.{c}" for c in added]))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,6 +80,12 @@ def test_any_token_budget_from_the_stored_prefixes(spark):
             assert limit - 8 < count(text[:cut]) <= limit
 
 
+def test_mixed_texts_with_a_clashing_column(spark):
+    frame = spark.createDataFrame([(1, "a b c", "x", 7, 8)], "doc_id bigint, text string, source string, mix_spans int, slot int")
+    rows = mixing.mixed_texts(frame).collect()
+    assert rows and {r.mix_spans for r in rows} == {7}
+
+
 def test_near_duplicates(docs):
     sets = {i: {tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} for i, t in TEXTS if i and (w := words(t))}
     root = {i: i for i, _ in TEXTS if i}
