@@ -14,7 +14,7 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     loss of an executor, and read only the columns they need.
     """
     path = f"{work_dir(df.sparkSession, purpose)}/table"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
