@@ -212,25 +212,23 @@ def pairs_with_rare_shingles(rare: DataFrame, nodes: DataFrame, threshold: float
 def components(links: DataFrame) -> DataFrame:
     """node, root (smallest node of its connected component) for all nodes with links but the roots.
 
-    Every round hangs the larger neighbours of each node, then the smaller ones, on the
-    smallest of them. Chains shrink by half or more a round; it ends when nothing changes.
+    Every node points to its smallest neighbour below it. A round hangs the node's other
+    neighbours below it on that one and moves the pointer on to where its target points, so that
+    chains shrink by half or more. It ends when each node has one neighbour left, and that a root.
     """
-    edges = links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct()
-    state = None
+    edges = links.where("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
     while True:
-        both = edges.union(edges.select("root", "node"))
-        least = both.groupBy("node").agg(F.least(F.min("root"), F.col("node")).alias("least"))
-        large = (both.where("root > node").join(least, "node")
-                 .select(F.col("root").alias("node"), F.col("least").alias("root")).distinct())
-        least = large.groupBy("node").agg(F.min("root").alias("least"))
-        small = large.join(least, "node")
-        edges = stored(small.select("node", F.col("least").alias("root"))
-                       .union(small.select(F.col("root").alias("node"), F.col("least").alias("root")))
-                       .where("node <> root").distinct(), "component-links")
-        now = edges.agg(F.count("*"), F.sum(F.hash("node", "root").cast("long"))).first()
-        if now == state:
+        least = edges.groupBy("node").agg(F.min("root").alias("least"))
+        ahead = least.select(F.col("node").alias("least"), F.col("least").alias("ahead"))
+        pointers = least.join(ahead, "least", "left").select(
+            "node", F.coalesce("ahead", "least").alias("root"), F.col("ahead").isNotNull().alias("moved"))
+        others = (edges.join(least, "node").where("root <> least")
+                  .select(F.col("root").alias("node"), F.col("least").alias("root"), F.lit(True).alias("moved")))
+        state = stored(pointers.union(others).groupBy("node", "root").agg(F.max("moved").alias("moved")),
+                       "component-links")
+        edges = state.select("node", "root")
+        if state.where("moved").isEmpty():
             return edges
-        state = now
 
 
 def joined(roots: DataFrame, links: DataFrame) -> DataFrame:
