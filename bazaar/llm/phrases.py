@@ -15,12 +15,12 @@ when phrases that only occur inside longer ones are dropped.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +30,8 @@ from bazaar.session import ship_package
 
 LONGEST = 4
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-BLANKS = re.compile(b"[ \t]+")
+# Blanks between words that are not one space.
+WIDE_BLANKS = "[ \t]{2,}|\t"
 # Marks and line ends that close a piece; words are all bytes but these and blanks.
 CLOSES = np.zeros(256, bool)
 CLOSES[list(b".,;:!?\n\x0b\x0c\r")] = True
@@ -42,6 +43,8 @@ HELD_PAIRS = 4_000_000
 # Size of the bit table of frequent pairs. It is the same for any corpus; in a table that fills up,
 # more rare pairs look frequent and are counted in vain.
 PAIR_BITS = 1 << 26
+# Shares of a language's phrases that are ranked apart before the last ranking.
+RANK_SHARES = 32
 
 
 def _first(phrase: str | Column, words: int) -> Column:
@@ -105,30 +108,34 @@ def _phrase_counter(bits: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], It
 
         def flush():
             for lang, found in counts.items():
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(found), pa.string()), pa.array(list(found), pa.binary()).cast(pa.string()),
-                     pa.array(list(found.values()), pa.int64())], names=["lang", "phrase", "n"])
+                phrases = pc.replace_substring_regex(pa.array(list(found), pa.binary()).cast(pa.string()), WIDE_BLANKS, " ")
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found), pa.string()), phrases,
+                                                  pa.array(list(found.values()), pa.int64())], names=["lang", "phrase", "n"])
             counts.clear()
 
         for batch in batches:
-            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
-                # Bytes lower-case A-Z alone.
-                low = BLANKS.sub(b" ", text.as_py().encode().lower())
-                begin, end, _, pair = _pairs(np.frombuffer(low, np.uint8), np.array([0, len(low)]))
-                place = (pair >> np.uint64(1)) % np.uint64(PAIR_BITS)
-                on = np.append((pair > 0) & (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 > 0),
-                               np.zeros(LONGEST, bool))
-                more, unbroken = np.zeros(len(begin), np.int64), np.ones(len(begin), bool)
-                for words in range(LONGEST - 1):
-                    unbroken &= on[words:words + len(begin)]
-                    more += unbroken
-                found = counts.setdefault(lang, Counter())
-                for at in range(0, len(begin), HELD_PHRASES):
-                    part = slice(at, at + HELD_PHRASES)
-                    last = end[np.arange(len(begin))[part] + more[part]]
-                    found.update([low[b:e] for b, e in zip(begin[part].tolist(), last.tolist())])
-            if sum(map(len, counts.values())) > HELD_PHRASES:
-                yield from flush()
+            langs = batch.column("lang")
+            for lang in langs.unique():
+                buf, starts = column_bytes(batch.column("text").filter(pc.equal(langs, lang)))
+                found = counts.setdefault(lang.as_py(), Counter())
+                for a, b in row_slices(starts):
+                    # Bytes lower-case A-Z alone.
+                    low = buf[starts[a]:starts[b]].tobytes().lower()
+                    begin, end, _, pair = _pairs(np.frombuffer(low, np.uint8), starts[a:b + 1] - starts[a])
+                    place = (pair >> np.uint64(1)) % np.uint64(PAIR_BITS)
+                    on = np.append((pair > 0) & (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 > 0),
+                                   np.zeros(LONGEST, bool))
+                    more, unbroken = np.zeros(len(begin), np.int64), np.ones(len(begin), bool)
+                    for words in range(LONGEST - 1):
+                        unbroken &= on[words:words + len(begin)]
+                        more += unbroken
+                    last = end[np.arange(len(begin)) + more]
+                    for at in range(0, len(begin), HELD_PHRASES):
+                        part = slice(at, at + HELD_PHRASES)
+                        found.update([low[x:y] for x, y in zip(begin[part].tolist(), last[part].tolist())])
+                    if sum(map(len, counts.values())) > HELD_PHRASES:
+                        yield from flush()
+                        found = counts.setdefault(lang.as_py(), Counter())
         yield from flush()
     return longest
 
@@ -232,8 +239,14 @@ def mine_phrases(docs: DataFrame, min_count: int = 30, cover_pct: int = 80, top:
     # Decimals hold products beyond 64 bits.
     score = F.expr("(cast(a as decimal(19, 0)) * 2000000) div (cast(l as decimal(19, 0)) + r)")
     weakest = cuts.groupBy("lang", "phrase", "a").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
-    place = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = weakest.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score") \
+    # The best of each share of a language come first, so that no task ranks all its phrases.
+    share = F.pmod(F.xxhash64("phrase"), F.lit(RANK_SHARES))
+    order = [F.desc("score"), F.desc("a"), "phrase"]
+    best = weakest.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score") \
+        .withColumn("rank", F.row_number().over(Window.partitionBy("lang", share).orderBy(*order))) \
+        .where(F.col("rank") <= top).drop("rank")
+    place = Window.partitionBy("lang").orderBy(*order)
+    ranked = best \
         .withColumn("rank", F.row_number().over(place)).where(F.col("rank") <= top)
     total = counts.where(F.col("words") == 0).select("lang", "n")
     return ranked.join(total, "lang").select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase",
