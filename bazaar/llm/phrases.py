@@ -239,7 +239,7 @@ def mine_phrases(docs: DataFrame, min_count: int = 30, cover_pct: int = 80, top:
     # Decimals hold products beyond 64 bits.
     score = F.expr("(cast(a as decimal(19, 0)) * 2000000) div (cast(l as decimal(19, 0)) + r)")
     weakest = cuts.groupBy("lang", "phrase", "a").agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
-    # The best of each share of a language come first, so that no task ranks all its phrases.
+    # Only the best of each share go on, so the last ranking reads at most RANK_SHARES * top rows of a language.
     share = F.pmod(F.xxhash64("phrase"), F.lit(RANK_SHARES))
     order = [F.desc("score"), F.desc("a"), "phrase"]
     best = weakest.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score") \
