@@ -1,7 +1,10 @@
 """Ranks, audits, CSV input and streams on awkward tables built for these tests."""
 
 import os
+import time
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -60,3 +63,21 @@ def test_stream_reads_tables_of_part_files(spark, data_root, tmp_path):
         spark.read.parquet(f"{source}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
     parts, single = (daily_sales_stream(spark, d).agg(F.sum("units"), F.sum("orders")).first() for d in (str(tmp_path), source))
     assert parts == single
+
+
+def test_neighbours_of_many_rows_with_few_values_on_the_widest_axis(spark):
+    n = 20_000
+    rng = np.random.default_rng(3)
+    points = np.column_stack([rng.integers(0, 2, n) * 1000.0, rng.random(n), rng.random(n)])
+    points[:3000] = points[0]
+    rows = spark.createDataFrame(pd.DataFrame(points, columns=["x", "y", "z"]).assign(product_id=range(n)))
+    start = time.monotonic()
+    got = exact_neighbours(rows, ["x", "y", "z"], "product_id").toPandas()
+    # Comparing all pairs takes several times as long.
+    assert time.monotonic() - start < 60
+    assert len(got) == 5 * n
+    found = got.sort_values("nb_rank").groupby("product_id").nb_key.apply(list)
+    for i in [0, 2, 5, 6, 2999, *range(3000, n, 997)]:
+        d = np.sqrt(((points - points[i]) ** 2).sum(axis=1))
+        d[i] = np.inf
+        assert found[i] == np.argsort(d, kind="stable")[:5].tolist()
