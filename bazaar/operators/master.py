@@ -19,12 +19,13 @@ order date and net revenue does not pay for the customer and shipment joins.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaar.functions.columns import floor_at, norm_text, round_half_even, safe_div
+from bazaar.functions.parts import dealer
 
 ALL_PARTS = ("product", "promo", "customer", "geo", "shipment", "returns")
 
@@ -58,21 +59,22 @@ def order_dimension(t: Mapping[str, DataFrame], parts: Iterable[str] = ALL_PARTS
     return o
 
 
-def order_keyed_lookups(t: Mapping[str, DataFrame], parts: Iterable[str]) -> list[DataFrame]:
+def order_keyed_lookups(t: Mapping[str, DataFrame], parts: Iterable[str],
+                        deal: Callable[[DataFrame], DataFrame] = lambda table: table) -> list[DataFrame]:
     """Shipment and returns keyed by ``order_id``, joined on the line's own order id.
 
     They attach even to lines whose order is missing, and share the line table's
-    ``order_id`` partitioning with the order dimension, so they cost no extra
-    shuffle of the lines.
+    ``order_id`` partitioning with the order dimension (given by ``deal``), so they
+    cost no extra shuffle of the lines.
     """
     parts = set(parts)
     out = []
     if "shipment" in parts:
-        out.append(t["shipments"].select(
+        out.append(deal(t["shipments"]).select(
             "order_id", "ship_date", "delivery_date", "shipping_fee",
             F.datediff("delivery_date", "ship_date").alias("days_to_deliver")))
     if "returns" in parts:
-        out.append(returns_per_line_key(t["product_returns"])
+        out.append(returns_per_line_key(deal(t["product_returns"]))
                    .groupBy("order_id")
                    .agg(F.map_from_entries(F.collect_list(F.struct(
                        "product_id", F.struct("refund", "returned_units")))).alias("_returns")))
@@ -111,8 +113,9 @@ def master_table(t: Mapping[str, DataFrame], parts: Iterable[str] = ALL_PARTS,
     """
     parts = set(parts)
     items = t["order_items"]
-    lines = items.join(order_dimension(t, parts), "order_id", "left")
-    for lookup in order_keyed_lookups(t, parts):
+    deal = dealer(items, "order_id")
+    lines = deal(items).join(deal(order_dimension(t, parts)), "order_id", "left")
+    for lookup in order_keyed_lookups(t, parts, deal):
         lines = lines.join(lookup, "order_id", "left")
     if "product" in parts:
         p = t["products"].select("product_id", "category", "segment", "size", "cogs", "price")

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bazaar.operators import forecast as FC
+from bazaar.operators import master as M
 from bazaar.operators import timeseries as TS
 from bazaar.plans import analysis as PA
 from bazaar.plans import features as PF
@@ -74,3 +75,32 @@ def test_results_do_not_depend_on_partitioning(spark, small):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert a == b
+
+
+def test_order_lines_are_dealt_by_their_number(spark, monkeypatch, capsys):
+    n = F.col("id")
+    day = F.date_add(F.lit("2020-01-01").cast("date"), (n % 9).cast("int"))
+    t = {
+        "order_items": spark.range(400).select(
+            (n % 150).alias("order_id"), (n % 7).alias("product_id"), (n % 4).alias("quantity"),
+            (n * 1.5).alias("unit_price"), F.lit(None).cast("double").alias("discount_amount"),
+            F.lit(None).cast("string").alias("promo_id"), F.lit(None).cast("string").alias("promo_id_2")),
+        # Some orders are missing and some stand twice.
+        "shop_orders": spark.range(160).select(
+            (n % 140).alias("order_id"), day.alias("order_date"), n.alias("customer_id"), n.alias("zip"),
+            F.lit("delivered").alias("order_status"), F.lit("card").alias("payment_method")),
+        "products": spark.range(6).select(
+            n.alias("product_id"), *[F.lit("M").alias(c) for c in ("category", "segment", "size")],
+            F.lit(9.0).alias("price"), F.lit(4.0).alias("cogs")),
+        "product_returns": spark.range(60).select(
+            (n * 2).alias("order_id"), (n % 7).alias("product_id"), F.lit(3.0).alias("refund_amount"),
+            F.lit(1).cast("bigint").alias("return_quantity")),
+    }
+    jobs = (lambda: M.master_table(t, ("product", "returns")),)
+    whole = [sorted(map(str, job().collect())) for job in jobs]
+    monkeypatch.setattr("bazaar.functions.parts.ROWS_PER_PART", 30)
+    for job, rows in zip(jobs, whole, strict=True):
+        dealt = job()
+        dealt.explain()
+        assert "REPARTITION_BY_NUM" in capsys.readouterr().out
+        assert sorted(map(str, dealt.collect())) == rows
