@@ -96,7 +96,8 @@ def test_order_lines_are_dealt_by_their_number(spark, monkeypatch, capsys):
             (n * 2).alias("order_id"), (n % 7).alias("product_id"), F.lit(3.0).alias("refund_amount"),
             F.lit(1).cast("bigint").alias("return_quantity")),
     }
-    jobs = (lambda: M.master_table(t, ("product", "returns")),)
+    jobs = (lambda: TS.daily_sales(t["order_items"], t["shop_orders"], t["products"]),
+            lambda: M.master_table(t, ("product", "returns")))
     whole = [sorted(map(str, job().collect())) for job in jobs]
     monkeypatch.setattr("bazaar.functions.parts.ROWS_PER_PART", 30)
     for job, rows in zip(jobs, whole, strict=True):
