@@ -158,3 +158,15 @@ def test_running_totals(spark):
     df = spark.createDataFrame(vals, "id long, v double")
     got = sorted((r.id, r.cum_v) for r in running_totals(df, ["id"], ["v"], partitions=5).collect())
     assert [c for _, c in got] == pytest.approx(list(np.cumsum([v for _, v in vals])))
+
+
+def test_gain_importance_learns_from_stored_rows(spark, monkeypatch, capsys):
+    n = F.col("id")
+    customers = spark.range(200).select(n.alias("customer_id"), (n % 2).cast("int").alias("label"),
+                                        (n % 2 * 3.0).alias("told"), (n % 7 * 1.0).alias("noise"))
+    fit = CL.GBTClassifier.fit
+    monkeypatch.setattr(CL.GBTClassifier, "fit", lambda self, rows: (rows.explain(), fit(self, rows))[1])
+    first = CL.gain_importance(customers, max_iter=2).where("rank = 1").first()
+    assert first.feature == "told" and first.importance == pytest.approx(1.0)
+    plan = capsys.readouterr().out
+    assert "Scan ExistingRDD" in plan and "Join" not in plan
