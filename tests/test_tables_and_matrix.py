@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from bazaar.operators.baskets import basket_pairs, products_bought_together
 from bazaar.operators.matrix import FEATURES, GapFillerModel, forecast_feature_matrix, matrix_days
-from bazaar.plans.jobs import build_master_table, split_checks, stop_on_leaks
+from bazaar.plans.jobs import build_master_table, impact_estimates, split_checks, stop_on_leaks
 from bazaar.plans.series import shop_daily_sales
 from bazaar.sources import ShopTables
 from bazaar.sources.versions import VersionedTables
@@ -97,3 +97,25 @@ def test_checks_of_written_tables():
         stop_on_leaks(written(daily_val__first=dt.date(2021, 12, 31)))
     with pytest.raises(ValueError, match="snapshot"):
         stop_on_leaks(written(customers__least_recency=-1))
+
+
+def test_impact_estimates_are_drawn_from_stored_analyses(spark):
+    def one(**values):
+        return spark.range(1).select(*[F.lit(v).alias(k) for k, v in values.items()])
+
+    basis = {
+        "return_reasons": one(refund=1000.0), "rfm_segments": one(segment="At-Risk", revenue=500.0),
+        "seasonal_index": one(month=5, seasonal_index=1.25, is_peak=True),
+        "sla_impact": one(bucket="on_time", return_rate_pct=4.0).union(one(bucket="very_late", return_rate_pct=10.0)),
+        "portfolio_summary": one(quadrant="Dogs", revenue=200.0),
+        "region_performance": one(revenue_per_customer=7.0, customers=10).union(one(revenue_per_customer=9.0, customers=3)),
+    }
+    # The lines have no columns for the analyses above, which must not be made again.
+    lines = one(order_date="2022-01-01", net_revenue=60.0)
+    t = {"inventory": one(product_id=1, snapshot_date="2022-01-31", stockout_days=2, stockout_flag=1),
+         "products": one(product_id=1, category="Casual")}
+    got = {r.estimate: r.value for r in impact_estimates(lines, t, basis).collect()}
+    assert got == pytest.approx({
+        "refunds_saved": 300.0, "at_risk_revenue_recovered": 100.0, "stockout_loss_avoided": 1440.0,
+        "restock_uplift_pct": 75.0, "monthly_net_revenue": 1800.0, "delivery_return_rate_cut_pct": 3.0,
+        "portfolio_gain": 30.0, "regional_gain": 20.0})
