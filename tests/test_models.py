@@ -170,3 +170,18 @@ def test_gain_importance_learns_from_stored_rows(spark, monkeypatch, capsys):
     assert first.feature == "told" and first.importance == pytest.approx(1.0)
     plan = capsys.readouterr().out
     assert "Scan ExistingRDD" in plan and "Join" not in plan
+
+
+def test_propensity_model_reads_its_customers_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def label(v):
+        reads.add(1)
+        return int(v % 3 == 0)
+
+    customers = spark.range(60).select(F.col("id").alias("customer_id"), label("id").alias("label"),
+                                       (F.col("id") % 7 * 1.0).alias("spend"))
+    scored, _ = CL.propensity_model(customers, k=2, max_iter=1, max_depth=1)
+    assert scored.count() == 60
+    assert reads.value == 60

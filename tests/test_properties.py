@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from bazaar.operators import features as FE
 from bazaar.operators import forecast as FC
 from bazaar.operators import master as M
 from bazaar.operators import timeseries as TS
@@ -97,7 +98,8 @@ def test_order_lines_are_dealt_by_their_number(spark, monkeypatch, capsys):
             F.lit(1).cast("bigint").alias("return_quantity")),
     }
     jobs = (lambda: TS.daily_sales(t["order_items"], t["shop_orders"], t["products"]),
-            lambda: M.master_table(t, ("product", "returns")))
+            lambda: M.master_table(t, ("product", "returns")),
+            lambda: FE.customer_snapshot(t["order_items"], t["shop_orders"]))
     whole = [sorted(map(str, job().collect())) for job in jobs]
     monkeypatch.setattr("bazaar.functions.parts.ROWS_PER_PART", 30)
     for job, rows in zip(jobs, whole, strict=True):
